@@ -1,0 +1,616 @@
+"""Plain SQL statements of what the model tables, marts and reports return.
+
+They restate each result in a second shape (windows with ROW_NUMBER and
+correlated EXISTS where the Spark plans use aggregates and joins) and run on
+DuckDB over the raw tables registered as views under their own names.  The
+test suite compares every Spark query with its statement here.
+"""
+
+from __future__ import annotations
+
+_TS_FORMATS = "['%Y-%m-%dT%H:%M:%S.%gZ', '%Y-%m-%dT%H:%M:%SZ']"
+
+
+def _ts(col: str) -> str:
+    """ISO-8601 UTC text to a timestamp; NULL when it does not parse."""
+    return f"try_strptime({col}, {_TS_FORMATS})"
+
+
+def _day(col: str) -> str:
+    return f"CAST({_ts(col)} AS DATE)"
+
+
+_TRIM = r"regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
+_LOOSE = "('True', 'true', '1')"
+
+MODEL_CTES = f"""
+cand_snap AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY batch_id DESC) AS rn FROM candidate) WHERE rn = 1),
+tal_snap AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY _id ORDER BY batch_id DESC) AS rn FROM talent) WHERE rn = 1),
+stages_dim AS (
+  SELECT s._id AS stage_id, s.name AS stage_name, t.name AS stage_type
+  FROM lookup s LEFT JOIN lookup t ON t._id = s.ref_id AND t.kind = 'stagesType'
+  WHERE s.kind = 'stages'),
+ev_raw AS (SELECT DISTINCT * FROM hiring_event),
+ev_dup AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY talent, job, event_type, CAST(t AS DATE) ORDER BY t ASC NULLS LAST, _id ASC) > 1 AS is_dup
+  FROM (SELECT *, coalesce({_ts('ats_creation_time')}, {_ts('Created_Date')}) AS t FROM ev_raw)),
+ev_live AS (
+  SELECT * FROM ev_dup
+  WHERE Content IS DISTINCT FROM '[removed]' AND archived IS DISTINCT FROM 'True'),
+ev_keys AS (
+  SELECT e.*, nullif(e.Candidate, '') AS candidate_id,
+    CASE WHEN e.talent IS NOT NULL AND e.talent <> '' THEN e.talent ELSE c.Talent END AS talent_id,
+    CASE WHEN e.job IS NOT NULL AND e.job <> '' THEN e.job
+         WHEN c._id IS NULL THEN NULL WHEN c.Job = '' THEN '--None--' ELSE c.Job END AS job_id,
+    e.t AS date_created
+  FROM ev_live e LEFT JOIN cand_snap c ON c._id = nullif(e.Candidate, '')),
+ev_dec AS (
+  SELECT k.*, et.name AS event_type_name, sd.stage_name, sd.stage_type, fl.name AS flow_name,
+    st._id AS step_id, st.name AS step_type, TRY_CAST(st.order_number AS INTEGER) AS step_order,
+    sc.name AS subcon, cn.name AS con
+  FROM ev_keys k
+  LEFT JOIN lookup et ON et._id = k.event_type AND et.kind = 'EventType'
+  LEFT JOIN stages_dim sd ON sd.stage_id = k.moved_to_stage
+  LEFT JOIN lookup fl ON fl._id = k.Automation_flow AND fl.kind = 'Automationflow'
+  LEFT JOIN lookup st ON st._id = k.Automation_step AND st.kind = 'Automationstep'
+  LEFT JOIN lookup sc ON sc._id = st.ref_id AND sc.kind = 'Sub_conditional'
+  LEFT JOIN lookup cn ON cn._id = sc.ref_id AND cn.kind = 'Conditional'),
+ft_cand AS (
+  SELECT candidate_id, who_created_event AS ft FROM (
+    SELECT candidate_id, who_created_event,
+      row_number() OVER (PARTITION BY candidate_id ORDER BY date_created ASC NULLS LAST, _id) AS rn
+    FROM ev_dec WHERE candidate_id IS NOT NULL AND who_created_event <> '') WHERE rn = 1),
+ft_tal AS (
+  SELECT talent_id, who_created_event AS ft FROM (
+    SELECT talent_id, who_created_event,
+      row_number() OVER (PARTITION BY talent_id ORDER BY date_created ASC NULLS LAST, _id) AS rn
+    FROM ev_dec WHERE talent_id <> '' AND who_created_event <> '') WHERE rn = 1),
+m_event AS (
+  SELECT e._id AS event_id, e.candidate_id, e.talent_id, e.job_id, e.date_created,
+    e.is_dup AS is_event_duplicated,
+    coalesce(e.external_recruiter IN {_LOOSE}, false) AS is_external_recruiter,
+    e.event_type_name AS event_type, e.stage_name AS moved_to_stage, e.stage_type AS moved_to_stageType,
+    e.who_created_event, coalesce(fc.ft, fta.ft) AS who_created_event_first, e.who_event_created_for,
+    e.flow_name AS automation_flow_name, e.step_type AS automation_step_type,
+    e.step_order AS automation_step_order,
+    CASE WHEN e.step_id IS NULL THEN NULL
+         ELSE CAST(e.step_order AS VARCHAR) || ' - ' || e.step_type || ' - ' || e.event_type_name
+    END AS automation_step_name,
+    coalesce(e.subcon, '?') AS automation_step_subcon, coalesce(e.con, '?') AS automation_step_con,
+    CASE WHEN e.event_type_name = 'Email Sent' AND (
+              EXISTS (SELECT 1 FROM ev_dec r WHERE r.candidate_id = e.candidate_id
+                      AND r.Automation_flow = e.Automation_flow AND r.Automation_step = e.Automation_step
+                      AND r.event_type_name IN ('Email Read', 'Email Replied'))) THEN TRUE
+         WHEN e.event_type_name = 'Linkedin Sent Contact' AND (
+              EXISTS (SELECT 1 FROM ev_dec r WHERE r.candidate_id = e.candidate_id
+                      AND r.Automation_flow = e.Automation_flow AND r.Automation_step = e.Automation_step
+                      AND r.event_type_name IN ('Linkedin Connected', 'Linkedin Responded'))) THEN TRUE
+    END AS automation_is_message_read,
+    CASE WHEN EXISTS (SELECT 1 FROM ev_dec r WHERE r.candidate_id = e.candidate_id
+                      AND r.Automation_flow = e.Automation_flow AND r.Automation_step = e.Automation_step
+                      AND r.event_type_name = CASE e.event_type_name
+                          WHEN 'Email Sent' THEN 'Email Replied'
+                          WHEN 'Linkedin Sent Contact' THEN 'Linkedin Responded'
+                          WHEN 'Message sent' THEN 'Linkedin Responded'
+                          WHEN 'Linkedin inMail sent' THEN 'Linkedin inMail received' END) THEN TRUE
+    END AS automation_is_message_replied,
+    CASE WHEN em._id IS NOT NULL THEN em.version ELSE li.version END AS automation_message_version_id,
+    CASE WHEN e.AI IN {_LOOSE} THEN TRUE END AS is_event_createdby_ai,
+    e.Ai_Search AS ai_rearch_id, e.not_fit, e.not_fit_reason
+  FROM ev_dec e
+  LEFT JOIN ft_cand fc ON fc.candidate_id = e.candidate_id
+  LEFT JOIN ft_tal fta ON fta.talent_id = e.talent_id AND e.talent_id <> ''
+  LEFT JOIN outreach_message li ON li._id = e.duxsoupMessage AND e.duxsoupMessage <> ''
+  LEFT JOIN outreach_message em ON em._id = e.Nylas_email AND e.Nylas_email <> ''),
+ats_ids AS (
+  SELECT _id AS job_id,
+    CASE WHEN atsID <> '' AND row_number() OVER (
+        PARTITION BY atsID ORDER BY TRY_CAST(left(Created_Date, 10) AS DATE) DESC NULLS LAST, _id) = 1
+      THEN atsID END AS job_ats_id
+  FROM job),
+m_job AS (
+  SELECT j._id AS job_id, co._id AS client_id, TRY_CAST(left(j.Created_Date, 10) AS DATE) AS date_created,
+    NULL::DATE AS date_first_hired, NULL::DATE AS date_first_hired_contacted, j.Title AS job_title,
+    cat.name AS job_category, sub.name AS job_subcategory, j.Location_address AS job_location,
+    coalesce(hm.Name, '-not available-') AS user_hiring_manager,
+    lower({_TRIM.format(c='hm.Email')}) AS email_hiring_manager,
+    j.recruiter_responsible AS job_recruiter, j.sourcer_responsible AS job_sourcer, a.job_ats_id,
+    coalesce(j.archived IN {_LOOSE}, false) AS is_job_archived,
+    coalesce(j.external_recruiter IN {_LOOSE}, false) AS is_external_recruiter,
+    CASE j.test WHEN 'True' THEN TRUE WHEN 'False' THEN FALSE END AS test,
+    CASE j.executive_search WHEN 'True' THEN TRUE WHEN 'False' THEN FALSE END AS executive_search
+  FROM job j
+  LEFT JOIN company co ON co._id = j.Company
+  LEFT JOIN hiring_manager hm ON hm._id = j.HiringManager
+  LEFT JOIN lookup sub ON sub._id = j.sub_category AND sub.kind = 'Job_sub_category'
+  LEFT JOIN lookup cat ON cat._id = sub.ref_id AND cat.kind = 'job_category'
+  LEFT JOIN ats_ids a ON a.job_id = j._id),
+role_rows AS (
+  SELECT who_event_created_for AS user_id, new_role, new_sub_role FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY who_event_created_for ORDER BY {_ts('Created_Date')} DESC NULLS LAST, _id DESC) AS rn
+    FROM ev_raw
+    WHERE event_type IN (SELECT _id FROM lookup WHERE kind = 'EventType' AND name = 'Role Change')
+      AND new_role <> '') WHERE rn = 1),
+cur_roles AS (
+  SELECT r.user_id, ro.name AS role_current, sr.name AS sub_role_current
+  FROM role_rows r
+  LEFT JOIN lookup ro ON ro._id = r.new_role AND ro.kind = 'Roles'
+  LEFT JOIN lookup sr ON sr._id = r.new_sub_role AND sr.kind = 'sub_roles'),
+m_user AS (
+  SELECT s._id AS user_id, s.First_Name || ' ' || s.Last_Name AS user_name,
+    s.authentication_email_email AS user_email, s.Employee_number AS employee_number,
+    r.role_current, r.sub_role_current
+  FROM staff s LEFT JOIN cur_roles r ON r.user_id = s._id),
+m_client AS (
+  SELECT j.client_id, co.Name AS client_name, bool_or(j.is_job_archived) AS is_client_archived,
+    bool_or(j.test) AS test
+  FROM m_job j JOIN company co ON co._id = j.client_id
+  WHERE co.Name IS NOT NULL GROUP BY j.client_id, co.Name),
+m_goal AS (
+  SELECT _id AS goal_id, Job AS job_id,
+    CASE WHEN regexp_full_match(Goal_number, '[+-]?[0-9]+(\\.0+)?')
+         THEN CAST(CAST(Goal_number AS DOUBLE) AS INTEGER) END AS goal_number,
+    {_day('Created_Date')} AS date_created, {_day('Modified_Date')} AS date_modified
+  FROM job_goal),
+main_em AS (
+  SELECT talent, email FROM (
+    SELECT talent, email,
+      row_number() OVER (PARTITION BY talent ORDER BY {_ts('Created_Date')} DESC NULLS LAST, _id) AS rn
+    FROM talent_email) WHERE rn = 1),
+tal_base AS (
+  SELECT t.*, {_ts('t.Created_Date')} AS tts,
+    CASE WHEN t.linkedin IS NULL OR {_TRIM.format(c='t.linkedin')} IN ('', 'undefined') THEN NULL
+         WHEN starts_with(t.linkedin, 'http') THEN lower({_TRIM.format(c='t.linkedin')})
+         ELSE 'https://' || lower({_TRIM.format(c='t.linkedin')}) END AS linkedin_link,
+    me.email AS main_email
+  FROM tal_snap t LEFT JOIN main_em me ON me.talent = t._id),
+tal_dup AS (
+  SELECT b._id, coalesce(b.tts IS NOT NULL AND (
+      (b.linkedin_link <> '' AND EXISTS (SELECT 1 FROM tal_base o WHERE o._id <> b._id
+          AND o.linkedin_link = b.linkedin_link AND o.tts <= b.tts))
+      OR (b.LinkedinMainID <> '' AND EXISTS (SELECT 1 FROM tal_base o WHERE o._id <> b._id
+          AND o.LinkedinMainID = b.LinkedinMainID AND o.tts <= b.tts))
+      OR (b.main_email <> '' AND EXISTS (SELECT 1 FROM tal_base o WHERE o._id <> b._id
+          AND o.main_email = b.main_email AND o.tts <= b.tts))), false) AS is_dup
+  FROM tal_base b),
+m_talent AS (
+  SELECT b._id AS talent_id, CAST(b.tts AS DATE) AS date_created, b.tts AS timestamp_created,
+    b.Full_name AS full_name, b.companyName AS current_company, b.currentTitle AS current_title,
+    b.main_email, b.linkedin_link, b.LinkedinMainID, b.linkedin_nick, d.is_dup AS is_talent_duplicated,
+    '' AS duplicates, b.location_address AS location, NULL::VARCHAR AS location_country,
+    NULL::VARCHAR AS location_city
+  FROM tal_base b JOIN tal_dup d ON d._id = b._id),
+m_email AS (
+  SELECT _id AS email_id, talent AS talent_id, {_day('Created_Date')} AS date_created, email,
+    CASE WHEN email IS NULL OR email = '' THEN FALSE
+         ELSE row_number() OVER (PARTITION BY email ORDER BY {_ts('Created_Date')} DESC NULLS LAST, _id) > 1
+    END AS is_email_duplicated
+  FROM talent_email),
+cand_dup AS (
+  SELECT c._id,
+    CASE WHEN c.linkedin IS NULL OR c.linkedin = '' THEN FALSE
+         ELSE row_number() OVER (PARTITION BY c.Job, t.linkedin
+                                 ORDER BY {_ts('c.Created_Date')} ASC NULLS LAST, c._id) > 1 END AS is_dup
+  FROM cand_snap c LEFT JOIN tal_snap t ON t._id = c.Talent),
+m_candidate AS (
+  SELECT c._id AS candidate_id, c.Job AS job_id, c.Talent AS talent_id, c.sourcer AS candidate_sourcer,
+    rn.name AS reason_not_interested, TRY_CAST(c.hired_salary_euro AS DOUBLE) AS hired_salary_eur,
+    TRY_CAST(c.hired_salary AS DOUBLE) AS hired_salary, coalesce(cur.name, c.hired_currency) AS hired_salary_currency,
+    d.is_dup AS is_candidate_duplicated,
+    coalesce(c.disqualified IN {_LOOSE}, false) AS is_candidate_disqualified,
+    coalesce(c.archived = 'True', false) AS is_candidate_archived,
+    EXISTS (SELECT 1 FROM hiring_event e WHERE e.Candidate = c._id AND e.AI IN {_LOOSE}
+            AND e.event_type IN (SELECT _id FROM lookup WHERE kind = 'EventType' AND name = 'AI Sourced'))
+      AS is_candidate_createdby_ai,
+    c.atsID AS candidate_ats_id, src.name AS source
+  FROM cand_snap c
+  JOIN cand_dup d ON d._id = c._id
+  LEFT JOIN lookup rn ON rn._id = c.reason_not_interested AND rn.kind = 'ReasonNotInterested'
+  LEFT JOIN lookup src ON src._id = c.Sourcedsource AND src.kind = 'Sourced_source'
+  LEFT JOIN lookup cur ON cur._id = c.hired_currency AND cur.kind = 'Salary_currency'),
+cand_rank AS (
+  SELECT c._id AS candidate_id, sd.stage_name AS stage_current, sd.stage_type AS stage_current_type,
+    CASE WHEN sd.stage_type = 'Offer' THEN 4
+         WHEN sd.stage_type = 'Hired' THEN 5
+         WHEN sd.stage_name IN ('Referred', 'Downloaded', 'Prospects', 'Applied')
+              OR starts_with(sd.stage_name, 'Sourced') THEN 0
+         WHEN sd.stage_type IN ('Contacted', 'Positive Response') THEN 1
+         WHEN sd.stage_type = 'Recruiter Screen' THEN 2
+         WHEN sd.stage_type IN ('Reference Check', 'Offsite') OR contains(lower(sd.stage_type), 'interview')
+              OR contains(lower(sd.stage_name), 'interview') THEN 3
+         ELSE 0 END AS stage_rank,
+    c.Talent, c.Created_Date
+  FROM cand_snap c LEFT JOIN stages_dim sd ON sd.stage_id = c.Stage),
+cand_moves AS (
+  SELECT candidate_id,
+    max(CASE WHEN moved_to_stageType = 'Contacted' AND moved_to_stage <> 'Responded'
+             THEN CAST(date_created AS DATE) END) AS mc,
+    max(CASE WHEN moved_to_stageType = 'Recruiter Screen' THEN CAST(date_created AS DATE) END) AS ms,
+    max(CASE WHEN moved_to_stageType IN ('Offsite', 'Interview') OR contains(lower(moved_to_stage), 'interview')
+             THEN CAST(date_created AS DATE) END) AS mi,
+    max(CASE WHEN moved_to_stageType = 'Offer' THEN CAST(date_created AS DATE) END) AS mo,
+    max(CASE WHEN moved_to_stageType = 'Hired' THEN CAST(date_created AS DATE) END) AS mh,
+    max(CASE WHEN event_type = 'Evaluation' THEN CAST(date_created AS DATE) END) AS mev
+  FROM m_event GROUP BY candidate_id),
+cand_auto AS (
+  SELECT candidate_id,
+    count(CASE WHEN event_type = 'Email Sent' THEN 1 END) AS ae,
+    count(CASE WHEN event_type = 'Linkedin Sent Contact' THEN 1 END) AS ac,
+    count(CASE WHEN event_type = 'Linkedin inMail sent' THEN 1 END) AS ai,
+    count(CASE WHEN event_type = 'Message sent' THEN 1 END) AS am
+  FROM m_event WHERE automation_step_order IS NOT NULL AND automation_flow_name IS NOT NULL
+  GROUP BY candidate_id),
+note_days AS (
+  SELECT candidate, max({_day('Created_Date')}) AS nd FROM screen_note GROUP BY candidate),
+view_days AS (
+  SELECT talent_id, max(CAST(date_created AS DATE)) AS vd FROM m_event
+  WHERE event_type = 'Linkedin Visited Profile' GROUP BY talent_id),
+stage_raw AS (
+  SELECT r.candidate_id, r.stage_current_type, r.stage_current, {_day('r.Created_Date')} AS date_created,
+    v.vd AS viewed,
+    CASE WHEN r.stage_rank >= 1 THEN mv.mc END AS dc, CASE WHEN r.stage_rank >= 2 THEN mv.ms END AS ds,
+    coalesce(mv.mev, n.nd) AS dsa, CASE WHEN r.stage_rank >= 3 THEN mv.mi END AS di,
+    CASE WHEN r.stage_rank >= 4 THEN mv.mo END AS dof, CASE WHEN r.stage_rank = 5 THEN mv.mh END AS dh,
+    CAST(coalesce(a.ae, 0) AS INTEGER) AS automation_emails,
+    CAST(coalesce(a.ac, 0) AS INTEGER) AS automation_connections,
+    CAST(coalesce(a.ai, 0) AS INTEGER) AS automation_inmails,
+    CAST(coalesce(a.am, 0) AS INTEGER) AS automation_messages
+  FROM cand_rank r
+  LEFT JOIN cand_moves mv ON mv.candidate_id = r.candidate_id
+  LEFT JOIN cand_auto a ON a.candidate_id = r.candidate_id
+  LEFT JOIN note_days n ON n.candidate = r.candidate_id
+  LEFT JOIN view_days v ON v.talent_id = r.Talent),
+m_stage AS (
+  SELECT candidate_id, stage_current_type, stage_current, date_created,
+    CASE WHEN viewed IS NULL THEN coalesce(dc, ds, dsa, di, dof, dh)
+         WHEN coalesce(dc, ds, dsa, di, dof, dh) IS NULL THEN viewed
+         ELSE least(viewed, coalesce(dc, ds, dsa, di, dof, dh)) END AS date_lnkdin_viewed,
+    coalesce(dc, ds, dsa, di, dof, dh) AS date_contacted, coalesce(ds, dsa, di, dof, dh) AS date_screen,
+    coalesce(dsa, di, dof, dh) AS date_screen_actual, coalesce(di, dof, dh) AS date_interview,
+    coalesce(dof, dh) AS date_offer, dh AS date_hired,
+    automation_emails, automation_connections, automation_inmails, automation_messages
+  FROM stage_raw),
+m_screen AS (
+  SELECT s._id AS screen_id, s.candidate AS candidate_id, {_day('s.Created_Date')} AS date_created,
+    s.Current_salary AS current_salary, c1.name AS current_salary_currency, s.desired_salary,
+    c2.name AS desired_salary_currency, s.Location AS location, s.rating, s.recruiter AS user_recruiter,
+    rl.name AS relocation, st.name AS salary_type, np.name AS start_date, vi.name AS visa
+  FROM screen_note s
+  LEFT JOIN lookup c1 ON c1._id = s.Current_salary_currency AND c1.kind = 'Salary_currency'
+  LEFT JOIN lookup c2 ON c2._id = s.Desired_salary_currency AND c2.kind = 'Salary_currency'
+  LEFT JOIN lookup st ON st._id = s.Salary_type AND st.kind = 'SalaryType'
+  LEFT JOIN lookup rl ON rl._id = s.relocation_dropdown AND rl.kind = 'recruiter_screen_relocation_dropdown'
+  LEFT JOIN lookup np ON np._id = s.start_date_dropdown AND np.kind = 'recruiter_screen_notice_period_dropdown'
+  LEFT JOIN lookup vi ON vi._id = s.visa_dropdown AND vi.kind = 'recruiter_screen_visa_dropdown'),
+x_candidates AS (
+  SELECT c.* EXCLUDE (hired_salary, candidate_ats_id), s.* EXCLUDE (candidate_id),
+    j.client_id, j.job_recruiter, j.job_sourcer, cl.client_name, j.job_title
+  FROM m_candidate c JOIN m_stage s ON s.candidate_id = c.candidate_id
+  LEFT JOIN m_job j ON j.job_id = c.job_id
+  LEFT JOIN m_client cl ON cl.client_id = j.client_id),
+x_jobs AS (
+  SELECT j.job_id, j.job_title, j.client_id, cl.client_name, j.job_recruiter, j.job_sourcer, j.date_created,
+    j.is_job_archived, j.test
+  FROM m_job j LEFT JOIN m_client cl ON cl.client_id = j.client_id),
+x_clients AS (SELECT * FROM m_client WHERE client_name IS NOT NULL AND client_name <> '--None--'),
+x_events_monthly AS (
+  SELECT strftime(date_created, '%Y-%m') AS period, who_event_created_for AS recruiter, event_type, job_id,
+    CAST(count(*) AS INTEGER) AS count,
+    CAST(count(CASE WHEN is_event_duplicated THEN 1 END) AS INTEGER) AS duplicates,
+    CAST(count(CASE WHEN automation_is_message_read THEN 1 END) AS INTEGER) AS reads,
+    CAST(count(CASE WHEN automation_is_message_replied THEN 1 END) AS INTEGER) AS replies
+  FROM m_event WHERE NOT is_event_duplicated GROUP BY ALL),
+active_c AS (
+  SELECT * FROM x_candidates WHERE NOT is_candidate_archived AND NOT is_candidate_disqualified),
+hires_c AS (
+  SELECT *, date_hired - date_created AS tth FROM active_c
+  WHERE stage_current_type = 'Hired' AND date_created IS NOT NULL AND date_hired IS NOT NULL),
+open_jobs AS (SELECT * FROM x_jobs WHERE NOT is_job_archived AND (test IS NULL OR NOT test))
+"""
+
+
+def _with(select: str) -> str:
+    return f"WITH {MODEL_CTES}\n{select}"
+
+
+EVENT_DETAIL_COLS = ("event_id, candidate_id, talent_id, job_id, date_created, event_type, moved_to_stage, "
+                     "moved_to_stageType, who_created_event, who_event_created_for, automation_flow_name, "
+                     "automation_step_name, automation_is_message_read, automation_is_message_replied, "
+                     "is_event_createdby_ai, is_event_duplicated")
+
+# ---- model tables and their building blocks
+CANDIDATE_SNAPSHOT_SQL = _with("SELECT * FROM cand_snap")
+TALENT_SNAPSHOT_SQL = _with("SELECT * FROM tal_snap")
+FLAG_EVENT_DUPLICATES_SQL = _with("SELECT _id AS event_id, is_dup AS is_event_duplicated FROM ev_dup")
+DROP_DELETED_EVENTS_SQL = _with("SELECT _id AS event_id FROM ev_live")
+RESOLVE_EVENT_KEYS_SQL = _with("""
+SELECT e._id AS event_id, nullif(e.Candidate, '') AS candidate_id,
+  CASE WHEN e.talent IS NOT NULL AND e.talent <> '' THEN e.talent ELSE c.Talent END AS talent_id,
+  CASE WHEN e.job IS NOT NULL AND e.job <> '' THEN e.job
+       WHEN c._id IS NULL THEN NULL WHEN c.Job = '' THEN '--None--' ELSE c.Job END AS job_id,
+  e.t AS date_created
+FROM ev_dup e LEFT JOIN cand_snap c ON c._id = nullif(e.Candidate, '')""")
+FIRST_TOUCH_SQL = _with("SELECT event_id, who_created_event_first FROM m_event")
+ATTACH_MESSAGE_VERSION_SQL = _with("SELECT event_id, automation_message_version_id FROM m_event")
+FLAG_ENGAGEMENT_SQL = _with(
+    "SELECT event_id, automation_is_message_read, automation_is_message_replied FROM m_event")
+CURRENT_ROLES_SQL = _with("SELECT * FROM cur_roles")
+ASSIGN_ATS_ID_SQL = _with("SELECT * FROM ats_ids")
+NORMALIZE_PROFILE_URL_SQL = _with("SELECT _id AS talent_id, linkedin_link FROM tal_base")
+FLAG_TALENT_DUPLICATES_SQL = _with("SELECT _id AS talent_id, is_dup AS is_talent_duplicated FROM tal_dup")
+FLAG_EMAIL_DUPLICATES_SQL = _with("SELECT email_id, is_email_duplicated FROM m_email")
+FLAG_CANDIDATE_DUPLICATES_SQL = _with("SELECT _id AS candidate_id, is_dup AS is_candidate_duplicated FROM cand_dup")
+FLAG_AI_CANDIDATES_SQL = _with("SELECT candidate_id, is_candidate_createdby_ai FROM m_candidate")
+RANK_STAGE_SQL = _with("SELECT candidate_id, stage_current, stage_current_type, stage_rank FROM cand_rank")
+STAGE_DATES_SQL = _with("""
+SELECT r.candidate_id, CASE WHEN r.stage_rank >= 1 THEN mv.mc END AS date_contacted,
+  CASE WHEN r.stage_rank >= 2 THEN mv.ms END AS date_screen,
+  CASE WHEN r.stage_rank >= 3 THEN mv.mi END AS date_interview,
+  CASE WHEN r.stage_rank >= 4 THEN mv.mo END AS date_offer,
+  CASE WHEN r.stage_rank = 5 THEN mv.mh END AS date_hired
+FROM cand_rank r LEFT JOIN cand_moves mv ON mv.candidate_id = r.candidate_id""")
+ACTUAL_SCREEN_DATES_SQL = _with("SELECT candidate_id, dsa AS date_screen_actual FROM stage_raw")
+PROFILE_VIEW_DATES_SQL = _with("SELECT candidate_id, viewed AS date_lnkdin_viewed FROM stage_raw")
+AUTOMATION_COUNTS_SQL = _with("""
+SELECT candidate_id, automation_emails, automation_connections, automation_inmails, automation_messages
+FROM stage_raw""")
+BUILD_JOB_SQL = _with("SELECT * FROM m_job")
+BUILD_USER_SQL = _with("SELECT * FROM m_user")
+BUILD_CLIENT_SQL = _with("SELECT * FROM m_client")
+BUILD_JOB_GOAL_SQL = _with("SELECT * FROM m_goal")
+BUILD_TALENT_SQL = _with("SELECT * FROM m_talent")
+BUILD_EMAIL_SQL = _with("SELECT * FROM m_email")
+BUILD_EVENT_SQL = _with("SELECT * FROM m_event")
+BUILD_CANDIDATE_SQL = _with("SELECT * FROM m_candidate")
+BUILD_CANDIDATE_STAGE_SQL = _with("SELECT * FROM m_stage")
+BUILD_SCREEN_SQL = _with("SELECT * FROM m_screen")
+DATASET_SUMMARY_SQL = _with("""
+SELECT 'final_job' AS table_name, count(*)::BIGINT AS rows FROM m_job
+UNION ALL SELECT 'final_user', count(*) FROM m_user
+UNION ALL SELECT 'final_client', count(*) FROM m_client
+UNION ALL SELECT 'final_job_goals', count(*) FROM m_goal
+UNION ALL SELECT 'final_talent', count(*) FROM m_talent
+UNION ALL SELECT 'final_email', count(*) FROM m_email
+UNION ALL SELECT 'final_event', count(*) FROM m_event
+UNION ALL SELECT 'final_candidate', count(*) FROM m_candidate
+UNION ALL SELECT 'final_candidate_stage', count(*) FROM m_stage
+UNION ALL SELECT 'final_screen', count(*) FROM m_screen""")
+
+# ---- marts
+MART_CANDIDATES_SQL = _with("SELECT * FROM x_candidates")
+MART_JOBS_SQL = _with("SELECT * FROM x_jobs")
+MART_RECENT_JOBS_SQL = _with("""
+SELECT x.*, j.job_category, j.job_subcategory, j.job_location, j.user_hiring_manager, j.is_external_recruiter,
+  j.executive_search
+FROM x_jobs x JOIN m_job j ON j.job_id = x.job_id
+WHERE (x.test IS NULL OR NOT x.test)
+  AND (x.date_created >= DATE '2024-01-01'
+       OR EXISTS (SELECT 1 FROM m_stage s WHERE s.date_created >= DATE '2025-01-01'))""")
+MART_EVENTS_DETAIL_SQL = _with(f"""
+SELECT {EVENT_DETAIL_COLS} FROM m_event
+WHERE NOT is_event_duplicated AND CAST(date_created AS DATE) >= DATE '2025-01-01'""")
+MART_EVENTS_RECENT_SQL = _with(f"""
+SELECT {EVENT_DETAIL_COLS} FROM m_event
+WHERE NOT is_event_duplicated AND CAST(date_created AS DATE) >= DATE '2026-07-15' - INTERVAL 90 DAY""")
+MART_CLIENTS_SQL = _with("SELECT * FROM x_clients")
+MART_SCREENS_SQL = _with("SELECT * FROM m_screen")
+MART_USERS_SQL = _with("SELECT * FROM m_user")
+MART_JOB_GOALS_SQL = _with("SELECT * FROM m_goal")
+EVENTS_MONTHLY_SQL = _with("SELECT * FROM x_events_monthly")
+
+# ---- reports
+MONTH_OPTIONS_SQL = _with("""
+SELECT DISTINCT month FROM (
+  SELECT period AS month FROM x_events_monthly
+  UNION ALL SELECT strftime(date_created, '%Y-%m') FROM x_candidates) WHERE month IS NOT NULL""")
+RECRUITER_OPTIONS_SQL = _with("SELECT user_id, user_name FROM m_user WHERE user_name IS NOT NULL")
+CLIENT_OPTIONS_SQL = _with("""
+SELECT DISTINCT client_id, client_name FROM x_jobs
+WHERE (test IS NULL OR NOT test) AND client_name IS NOT NULL""")
+OVERVIEW_KPIS_SQL = _with("""
+SELECT (SELECT count(*) FROM open_jobs)::INTEGER AS open_roles,
+  (SELECT count(*) FROM active_c)::INTEGER AS active_candidates,
+  (SELECT count(*) FROM active_c WHERE stage_current_type = 'Hired')::INTEGER AS hires,
+  (SELECT count(*) FROM m_screen)::INTEGER AS screens""")
+FUNNEL_SQL = _with("""
+SELECT s.position, s.name, CAST((SELECT count(*) FROM active_c c WHERE c.stage_current_type = s.name) AS INTEGER)
+  AS value
+FROM (VALUES (1, 'Contacted'), (2, 'Positive Response'), (3, 'Recruiter Screen'), (4, 'Interview'),
+             (5, 'Offer'), (6, 'Hired')) s(position, name)""")
+HIRING_TREND_SQL = _with("""
+SELECT strftime(date_hired, '%Y-%m') AS month, count(*)::INTEGER AS hires
+FROM active_c WHERE date_hired IS NOT NULL GROUP BY 1""")
+RECRUITER_ACTIVITY_SQL = _with("""
+, by_type AS (
+  SELECT u.user_name AS name, e.event_type, sum(e.count)::BIGINT AS events
+  FROM x_events_monthly e JOIN m_user u ON u.user_id = e.recruiter
+  WHERE e.period >= '2025-01' AND u.user_name IS NOT NULL AND u.user_name <> ''
+  GROUP BY 1, 2),
+totals AS (SELECT name, sum(events)::BIGINT AS total FROM by_type GROUP BY name),
+top AS (SELECT name, total FROM totals ORDER BY total DESC, name ASC LIMIT 8)
+SELECT b.name, b.event_type, b.events, t.total FROM by_type b JOIN top t ON t.name = b.name""")
+AVG_TIME_TO_HIRE_SQL = _with(
+    "SELECT CAST(coalesce(round_even(avg(tth), 0), 0) AS INTEGER) AS avg_tth FROM hires_c")
+_JOB_STAGE_SELECT = """
+SELECT j.job_id, j.job_title, j.client_name, j.date_created, r.user_name AS recruiter_name,
+  s.user_name AS sourcer_name,
+  CAST((SELECT count(*) FROM active_c c WHERE c.job_id = j.job_id AND c.stage_current_type = 'Contacted') AS INTEGER) AS contacted,
+  CAST((SELECT count(*) FROM active_c c WHERE c.job_id = j.job_id AND c.stage_current_type = 'Recruiter Screen') AS INTEGER) AS screen,
+  CAST((SELECT count(*) FROM active_c c WHERE c.job_id = j.job_id AND c.stage_current_type = 'Interview') AS INTEGER) AS interview,
+  CAST((SELECT count(*) FROM active_c c WHERE c.job_id = j.job_id AND c.stage_current_type = 'Offer') AS INTEGER) AS offer,
+  CAST((SELECT count(*) FROM active_c c WHERE c.job_id = j.job_id AND c.stage_current_type = 'Hired') AS INTEGER) AS hired,
+  CAST(DATE '2026-07-15' - j.date_created AS INTEGER) AS days_open{extra}
+FROM open_jobs j
+LEFT JOIN m_user r ON r.user_id = j.job_recruiter
+LEFT JOIN m_user s ON s.user_id = j.job_sourcer"""
+OPEN_JOB_STAGES_SQL = _with(_JOB_STAGE_SELECT.format(extra=""))
+JOB_DETAIL_SQL = _with(_JOB_STAGE_SELECT.format(extra=""",
+  CAST((SELECT count(DISTINCT c.candidate_id) FROM active_c c WHERE c.job_id = j.job_id) AS INTEGER) AS total_candidates"""))
+JOB_HEALTH_SQL = _with(f"""
+SELECT job_id, screen, hired,
+  CASE WHEN (screen >= 25 AND hired = 0) OR (hired > 0 AND screen > 32 * hired) THEN 'red' ELSE 'green' END AS health
+FROM ({_JOB_STAGE_SELECT.format(extra="")})""")
+_PERFORMANCE = """
+SELECT u.user_id, u.user_name AS name,
+  CAST((SELECT count(*) FROM m_screen s WHERE s.user_recruiter = u.user_id) AS INTEGER) AS screens,
+  CAST((SELECT count(*) FROM active_c c WHERE c.candidate_sourcer = u.user_id) AS INTEGER) AS sourced,
+  CAST((SELECT count(*) FROM active_c c JOIN x_jobs j ON j.job_id = c.job_id
+        WHERE c.stage_current_type = 'Hired' AND j.job_recruiter = u.user_id) AS INTEGER) AS hires,
+  CAST(coalesce((SELECT sum(e.count) FROM x_events_monthly e WHERE e.recruiter = u.user_id), 0) AS INTEGER) AS events
+FROM m_user u WHERE u.user_name IS NOT NULL"""
+RECRUITER_PERFORMANCE_SQL = _with(f"""
+SELECT *, CASE WHEN screens = 0 THEN 0.0 ELSE ((200 * hires + screens) // (2 * screens)) / 100.0 END AS ratio
+FROM ({_PERFORMANCE}) WHERE screens + sourced + hires + events <> 0""")
+TOP_RECRUITERS_SQL = _with(f"""
+SELECT *, CASE WHEN screens = 0 THEN 0.0 ELSE ((200 * hires + screens) // (2 * screens)) / 100.0 END AS ratio
+FROM ({_PERFORMANCE}) WHERE screens + sourced + hires + events <> 0
+ORDER BY hires DESC, name ASC, user_id ASC LIMIT 10""")
+_DELIVERY = """
+SELECT cl.client_id, cl.client_name AS name,
+  CAST(count(DISTINCT CASE WHEN NOT j.is_job_archived THEN j.job_id END) AS INTEGER) AS open_roles,
+  CAST(count(DISTINCT c.candidate_id) AS INTEGER) AS pipeline_candidates,
+  CAST(count(DISTINCT CASE WHEN c.stage_current_type = 'Hired' THEN c.candidate_id END) AS INTEGER) AS hires
+FROM x_clients cl
+LEFT JOIN x_jobs j ON j.client_id = cl.client_id AND (j.test IS NULL OR NOT j.test)
+LEFT JOIN active_c c ON c.job_id = j.job_id
+GROUP BY cl.client_id, cl.client_name
+HAVING count(DISTINCT CASE WHEN NOT j.is_job_archived THEN j.job_id END) > 0
+    OR count(DISTINCT c.candidate_id) > 0"""
+CLIENT_DELIVERY_SQL = _with(_DELIVERY)
+TOP_CLIENTS_SQL = _with(f"SELECT * FROM ({_DELIVERY}) WHERE hires >= 1 ORDER BY hires DESC, name, client_id LIMIT 10")
+_GOALS = """
+SELECT j.client_id, sum(g.goal_number)::BIGINT AS total_goal,
+  CAST(count(DISTINCT c.candidate_id) AS INTEGER) AS filled
+FROM m_goal g JOIN x_jobs j ON j.job_id = g.job_id
+LEFT JOIN x_candidates c ON c.job_id = g.job_id AND c.stage_current_type = 'Hired'
+GROUP BY j.client_id"""
+CLIENT_GOALS_SQL = _with(_GOALS)
+CLIENT_FILL_RATE_SQL = _with(f"""
+, d AS ({_DELIVERY}), g AS ({_GOALS}),
+r AS (
+  SELECT d.*, CASE WHEN g.client_id IS NULL THEN 0 ELSE g.total_goal END AS goal,
+    CAST(coalesce(g.filled, 0) AS INTEGER) AS filled
+  FROM d LEFT JOIN g ON g.client_id = d.client_id),
+f AS (
+  SELECT *, CASE WHEN goal > 0 THEN ((2000 * filled + goal) // (2 * goal)) / 10.0 ELSE 0.0 END AS fill_rate FROM r)
+SELECT *, CASE WHEN fill_rate >= 120 THEN 'green' WHEN fill_rate >= 100 THEN 'light green'
+               WHEN fill_rate >= 75 THEN 'yellow' WHEN fill_rate >= 50 THEN 'orange' ELSE 'red' END AS band
+FROM f""")
+FILTER_PERIOD_SQL = _with("""
+SELECT candidate_id, date_created FROM x_candidates
+WHERE date_created BETWEEN DATE '2026-01-01' AND DATE '2026-07-15'""")
+TIME_TO_HIRE_MONTHLY_SQL = _with("""
+SELECT strftime(date_hired, '%Y-%m') AS month, CAST(round_even(avg(tth), 0) AS INTEGER) AS avg_tth,
+  min(tth)::INTEGER AS min_tth, max(tth)::INTEGER AS max_tth, count(*)::INTEGER AS hires
+FROM hires_c WHERE tth > 0 AND tth < 365 GROUP BY 1""")
+STAGE_DURATIONS_SQL = _with("""
+SELECT step, position, days FROM (
+  SELECT 'created_to_contacted' AS step, 1 AS position,
+         CAST(round_even(avg(date_contacted - date_created), 0) AS INTEGER) AS days FROM hires_c
+  UNION ALL SELECT 'contacted_to_screen', 2, CAST(round_even(avg(date_screen - date_contacted), 0) AS INTEGER) FROM hires_c
+  UNION ALL SELECT 'screen_to_interview', 3, CAST(round_even(avg(date_interview - date_screen), 0) AS INTEGER) FROM hires_c
+  UNION ALL SELECT 'interview_to_offer', 4, CAST(round_even(avg(date_offer - date_interview), 0) AS INTEGER) FROM hires_c
+  UNION ALL SELECT 'offer_to_hired', 5, CAST(round_even(avg(date_hired - date_offer), 0) AS INTEGER) FROM hires_c)
+WHERE days > 0""")
+TIME_TO_HIRE_KPIS_SQL = _with("""
+SELECT CAST(coalesce(round_even(avg(tth), 0), 0) AS INTEGER) AS avg_tth,
+  CAST(coalesce(round_even(avg(date_screen - date_contacted), 0), 0) AS INTEGER) AS avg_contact_to_screen,
+  CAST(coalesce(round_even(avg(date_offer - date_interview), 0), 0) AS INTEGER) AS avg_interview_to_offer
+FROM hires_c""")
+NEWEST_CANDIDATES_SQL = _with(f"""
+SELECT _id, {_ts('Created_Date')} AS created FROM cand_snap
+ORDER BY created DESC NULLS LAST, _id DESC LIMIT 50000""")
+SCOPE_EXTRACT_SQL = _with(f"""
+SELECT 'candidate' AS table_name, count(*)::BIGINT AS rows FROM cand_snap
+  WHERE {_ts('Modified_Date')} > TIMESTAMP '2025-01-01 00:00:00'
+UNION ALL SELECT 'talent', count(*) FROM tal_snap WHERE {_ts('Modified_Date')} > TIMESTAMP '2025-01-01 00:00:00'
+UNION ALL SELECT 'screen_note', count(*) FROM screen_note WHERE {_ts('Modified_Date')} > TIMESTAMP '2025-01-01 00:00:00'
+UNION ALL SELECT 'hiring_event', count(*) FROM ev_raw WHERE {_ts('Created_Date')} > TIMESTAMP '2025-01-01 00:00:00'
+UNION ALL SELECT 'talent_email', count(*) FROM talent_email WHERE {_ts('Created_Date')} > TIMESTAMP '2025-01-01 00:00:00'
+UNION ALL SELECT 'outreach_message', count(*) FROM outreach_message
+  WHERE {_ts('Created_Date')} > TIMESTAMP '2025-01-01 00:00:00'
+UNION ALL SELECT 'company', count(*) FROM company WHERE client IN {_LOOSE}""")
+CHANGED_SINCE_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT _id, batch_id, {_ts('Modified_Date')} AS modified FROM candidate
+  WHERE {_ts('Modified_Date')} > TIMESTAMP '2026-06-01 00:00:00')
+SELECT r.*, coalesce((SELECT max(modified) FROM rows), TIMESTAMP '2026-06-01 00:00:00') AS next_mark FROM rows r"""
+EVENTS_BY_MONTH_SQL = """
+SELECT CASE WHEN Created_Date IS NULL OR length(Created_Date) < 7 THEN 'unknown'
+            ELSE replace(left(Created_Date, 7), '-', '') END AS month, count(*)::BIGINT AS rows
+FROM hiring_event GROUP BY 1"""
+
+SQL_BY_QUERY = {
+    "candidate_snapshot": CANDIDATE_SNAPSHOT_SQL,
+    "talent_snapshot": TALENT_SNAPSHOT_SQL,
+    "flag_event_duplicates": FLAG_EVENT_DUPLICATES_SQL,
+    "drop_deleted_events": DROP_DELETED_EVENTS_SQL,
+    "resolve_event_keys": RESOLVE_EVENT_KEYS_SQL,
+    "first_touch": FIRST_TOUCH_SQL,
+    "attach_message_version": ATTACH_MESSAGE_VERSION_SQL,
+    "flag_engagement": FLAG_ENGAGEMENT_SQL,
+    "current_roles": CURRENT_ROLES_SQL,
+    "assign_ats_id": ASSIGN_ATS_ID_SQL,
+    "normalize_profile_url": NORMALIZE_PROFILE_URL_SQL,
+    "flag_talent_duplicates": FLAG_TALENT_DUPLICATES_SQL,
+    "flag_email_duplicates": FLAG_EMAIL_DUPLICATES_SQL,
+    "flag_candidate_duplicates": FLAG_CANDIDATE_DUPLICATES_SQL,
+    "flag_ai_candidates": FLAG_AI_CANDIDATES_SQL,
+    "rank_stage": RANK_STAGE_SQL,
+    "stage_dates": STAGE_DATES_SQL,
+    "actual_screen_dates": ACTUAL_SCREEN_DATES_SQL,
+    "profile_view_dates": PROFILE_VIEW_DATES_SQL,
+    "automation_counts": AUTOMATION_COUNTS_SQL,
+    "build_job": BUILD_JOB_SQL,
+    "build_user": BUILD_USER_SQL,
+    "build_client": BUILD_CLIENT_SQL,
+    "build_job_goal": BUILD_JOB_GOAL_SQL,
+    "build_talent": BUILD_TALENT_SQL,
+    "build_email": BUILD_EMAIL_SQL,
+    "build_event": BUILD_EVENT_SQL,
+    "build_candidate": BUILD_CANDIDATE_SQL,
+    "build_candidate_stage": BUILD_CANDIDATE_STAGE_SQL,
+    "build_screen": BUILD_SCREEN_SQL,
+    "dataset_summary": DATASET_SUMMARY_SQL,
+    "mart_candidates": MART_CANDIDATES_SQL,
+    "mart_jobs": MART_JOBS_SQL,
+    "mart_recent_jobs": MART_RECENT_JOBS_SQL,
+    "mart_events_detail": MART_EVENTS_DETAIL_SQL,
+    "mart_events_recent": MART_EVENTS_RECENT_SQL,
+    "mart_clients": MART_CLIENTS_SQL,
+    "mart_screens": MART_SCREENS_SQL,
+    "mart_users": MART_USERS_SQL,
+    "mart_job_goals": MART_JOB_GOALS_SQL,
+    "events_monthly": EVENTS_MONTHLY_SQL,
+    "month_options": MONTH_OPTIONS_SQL,
+    "recruiter_options": RECRUITER_OPTIONS_SQL,
+    "client_options": CLIENT_OPTIONS_SQL,
+    "overview_kpis": OVERVIEW_KPIS_SQL,
+    "funnel": FUNNEL_SQL,
+    "hiring_trend": HIRING_TREND_SQL,
+    "recruiter_activity": RECRUITER_ACTIVITY_SQL,
+    "avg_time_to_hire": AVG_TIME_TO_HIRE_SQL,
+    "open_job_stages": OPEN_JOB_STAGES_SQL,
+    "job_detail": JOB_DETAIL_SQL,
+    "job_health": JOB_HEALTH_SQL,
+    "recruiter_performance": RECRUITER_PERFORMANCE_SQL,
+    "top_recruiters": TOP_RECRUITERS_SQL,
+    "client_delivery": CLIENT_DELIVERY_SQL,
+    "top_clients": TOP_CLIENTS_SQL,
+    "client_goals": CLIENT_GOALS_SQL,
+    "client_fill_rate": CLIENT_FILL_RATE_SQL,
+    "filter_period": FILTER_PERIOD_SQL,
+    "time_to_hire_monthly": TIME_TO_HIRE_MONTHLY_SQL,
+    "stage_durations": STAGE_DURATIONS_SQL,
+    "time_to_hire_kpis": TIME_TO_HIRE_KPIS_SQL,
+    "newest_candidates": NEWEST_CANDIDATES_SQL,
+    "scope_extract": SCOPE_EXTRACT_SQL,
+    "changed_since": CHANGED_SINCE_SQL,
+    "events_by_month": EVENTS_BY_MONTH_SQL,
+}
