@@ -546,7 +546,7 @@ SELECT CASE WHEN Created_Date IS NULL OR length(Created_Date) < 7 THEN 'unknown'
             ELSE replace(left(Created_Date, 7), '-', '') END AS month, count(*)::BIGINT AS rows
 FROM hiring_event GROUP BY 1"""
 
-SQL_BY_QUERY = {
+STATEMENTS = {
     "candidate_snapshot": CANDIDATE_SNAPSHOT_SQL,
     "talent_snapshot": TALENT_SNAPSHOT_SQL,
     "flag_event_duplicates": FLAG_EVENT_DUPLICATES_SQL,
