@@ -125,16 +125,22 @@ def attach_message_version(events: DataFrame, messages: DataFrame) -> DataFrame:
                                                                           "_em_version")
 
 
-def flag_engagement(events: DataFrame, type_col: str = "event_type") -> DataFrame:
+RESPONSE_TYPES = tuple(sorted({t for rule in SENT_RULES.values() for t in rule if t}))
+
+
+def flag_engagement(events: DataFrame, type_col: str = "event_type", responses: DataFrame | None = None) -> DataFrame:
     """``automation_is_message_read`` / ``_replied`` of sent outreach.
 
     The key is (candidate_id, raw Automation_flow, raw Automation_step), all
-    non-NULL; time order is ignored.  Values are TRUE or NULL.
+    non-NULL; time order is ignored.  Values are TRUE or NULL.  Response
+    events are looked up in ``responses`` (default: ``events`` itself), so a
+    slice of the log can be flagged against the whole log.
     """
     keys = ["candidate_id", "Automation_flow", "Automation_step"]
-    responses = sorted({t for rule in SENT_RULES.values() for t in rule if t})
+    source = events if responses is None else responses
+    responses = RESPONSE_TYPES
     key_ok = F.col(keys[0]).isNotNull() & F.col(keys[1]).isNotNull() & F.col(keys[2]).isNotNull()
-    has = events.where(key_ok & F.col(type_col).isin(*responses)).groupBy(*keys).agg(*[
+    has = source.where(key_ok & F.col(type_col).isin(*responses)).groupBy(*keys).agg(*[
         F.max(F.when(F.col(type_col) == t, True)).alias(f"_has_{i}") for i, t in enumerate(responses)
     ])
     has = has.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],

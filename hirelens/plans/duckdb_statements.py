@@ -546,6 +546,31 @@ SELECT CASE WHEN Created_Date IS NULL OR length(Created_Date) < 7 THEN 'unknown'
             ELSE replace(left(Created_Date, 7), '-', '') END AS month, count(*)::BIGINT AS rows
 FROM hiring_event GROUP BY 1"""
 
+_RECENT_JOBS = """
+SELECT x.job_id FROM x_jobs x
+WHERE (x.test IS NULL OR NOT x.test)
+  AND (x.date_created >= DATE '2024-01-01'
+       OR EXISTS (SELECT 1 FROM m_stage s WHERE s.date_created >= DATE '2025-01-01'))"""
+PUBLISH_PARQUET_MARTS_SQL = _with("""
+SELECT 'candidates' AS mart, CAST(count(*) AS BIGINT) AS rows FROM x_candidates
+UNION ALL SELECT 'events_monthly', count(*) FROM x_events_monthly
+UNION ALL SELECT 'events_detail', count(*) FROM m_event WHERE NOT is_event_duplicated
+UNION ALL SELECT 'jobs', count(*) FROM x_jobs
+UNION ALL SELECT 'clients', count(*) FROM x_clients
+UNION ALL SELECT 'screens', count(*) FROM m_screen
+UNION ALL SELECT 'users', count(*) FROM m_user
+UNION ALL SELECT 'job_goals', count(*) FROM m_goal""")
+PUBLISH_JSON_MARTS_SQL = _with(f"""
+SELECT 'candidates' AS mart, CAST(count(*) AS BIGINT) AS rows FROM x_candidates WHERE date_created >= DATE '2025-01-01'
+UNION ALL SELECT 'recent_jobs', count(*) FROM ({_RECENT_JOBS})
+UNION ALL SELECT 'events_monthly', count(*) FROM x_events_monthly WHERE period >= '2025-01'
+UNION ALL SELECT 'events_recent', count(*) FROM m_event
+  WHERE NOT is_event_duplicated AND CAST(date_created AS DATE) >= DATE '2026-07-15' - INTERVAL 90 DAY
+UNION ALL SELECT 'clients', count(*) FROM x_clients
+UNION ALL SELECT 'screens', count(*) FROM m_screen WHERE date_created >= DATE '2025-01-01'
+UNION ALL SELECT 'users', count(*) FROM m_user
+UNION ALL SELECT 'job_goals', count(*) FROM m_goal""")
+
 STATEMENTS = {
     "candidate_snapshot": CANDIDATE_SNAPSHOT_SQL,
     "talent_snapshot": TALENT_SNAPSHOT_SQL,
@@ -613,4 +638,6 @@ STATEMENTS = {
     "scope_extract": SCOPE_EXTRACT_SQL,
     "changed_since": CHANGED_SINCE_SQL,
     "events_by_month": EVENTS_BY_MONTH_SQL,
+    "publish_parquet_marts": PUBLISH_PARQUET_MARTS_SQL,
+    "publish_json_marts": PUBLISH_JSON_MARTS_SQL,
 }

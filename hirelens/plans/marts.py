@@ -120,13 +120,17 @@ def mart_job_goals(m: Models) -> DataFrame:
     return m.job_goal
 
 
-def events_monthly(m: Models, since: str | None = None) -> DataFrame:
-    """Non-duplicate events per month, recruiter, event type and job.
+MONTHLY_KEYS = ("period", "recruiter", "event_type", "job_id")
+
+
+def monthly_counts(events: DataFrame) -> DataFrame:
+    """Non-duplicate events of an event fact per month, recruiter, event type and job.
 
     ``duplicates`` is always 0 because duplicates are left out first; it is
-    kept so the published layout stays stable.
+    kept so the published layout stays stable.  The aggregate combines
+    map-side, so a busy recruiter's events are pre-counted in every task.
     """
-    out = m._keep("events_monthly", lambda: m.event.where(~F.col("is_event_duplicated")).groupBy(
+    return events.where(~F.col("is_event_duplicated")).groupBy(
         month_label(utc_day("date_created")).alias("period"),
         F.col("who_event_created_for").alias("recruiter"), "event_type", "job_id",
     ).agg(
@@ -134,5 +138,10 @@ def events_monthly(m: Models, since: str | None = None) -> DataFrame:
         F.count(F.when(F.col("is_event_duplicated"), 1)).cast("int").alias("duplicates"),
         F.count(F.when(F.col("automation_is_message_read"), 1)).cast("int").alias("reads"),
         F.count(F.when(F.col("automation_is_message_replied"), 1)).cast("int").alias("replies"),
-    ))
+    )
+
+
+def events_monthly(m: Models, since: str | None = None) -> DataFrame:
+    """Monthly event counts of the model's event fact, from month ``since`` ('YYYY-MM') on."""
+    out = m._keep("events_monthly", lambda: monthly_counts(m.event))
     return out if since is None else out.where(F.col("period") >= since)

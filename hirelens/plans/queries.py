@@ -17,7 +17,7 @@ from hirelens.functions import utc_ts
 from hirelens.operators import events as ev_ops
 from hirelens.operators import incremental, people, stages
 from hirelens.operators.keys import latest_by_key
-from hirelens.plans import marts, reports
+from hirelens.plans import marts, publish, refresh, reports
 from hirelens.plans.models import MODEL_TABLES, Models
 from hirelens.session import fresh_dir, run_dir
 from hirelens.sources import sinks
@@ -415,3 +415,31 @@ def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_to_hire_kpis(spark: SparkSession, folder: str, client=None, recruiter=None) -> DataFrame:
     return reports.time_to_hire_kpis(models_for(spark, folder), client, recruiter)
+
+
+# ---------------------------------------------------------------- publishing and the scheduled run
+def publish_parquet_marts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the eight Parquet marts (all dates); (mart, rows) read back from the files."""
+    m = models_for(spark, folder)
+    return publish.publish_parquet(m, out_dir or fresh_dir(spark, "parquet_marts"))
+
+
+def publish_json_marts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the JSON bundle datasets and summary; (mart, rows) read back from the files."""
+    m = models_for(spark, folder)
+    return publish.publish_json(m, out_dir or fresh_dir(spark, "json_marts"))
+
+
+def daily_refresh(spark: SparkSession, folder: str, state_dir: str | None = None,
+                  out_dir: str | None = None) -> DataFrame:
+    """The scheduled run over one export folder.
+
+    Merges candidate and talent rows landed since the last run into their
+    snapshots, rebuilds the models and marts from them, and publishes the
+    Parquet and JSON outputs.  Returns (output, mart, rows) for everything
+    published.
+    """
+    key = folder.rstrip("/").replace("/", "_")
+    state_dir = state_dir or run_dir(spark, "refresh", key)
+    out_dir = out_dir or fresh_dir(spark, "refresh_out")
+    return refresh.run(spark, RawTables(spark, folder), state_dir, out_dir)

@@ -30,6 +30,11 @@ def write_parquet(df: DataFrame, path: str, sort_desc: str | None = None, partit
     out.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
 
+def land_json(df: DataFrame, path: str) -> None:
+    """Land a raw table as JSON Lines; NULL fields are left out of each record."""
+    df.write.mode("overwrite").json(path)
+
+
 def json_ready(df: DataFrame) -> DataFrame:
     """Values as the JSON bundle wants them.
 
