@@ -8,6 +8,7 @@ tables of a folder are built once and shared by every query on it.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ from hirelens.sources.tables import RawTables
 _MODELS: dict[tuple, Models] = {}
 
 
+def folder_key(folder: str) -> str:
+    """A short stable name for an input folder, used to keep its outputs apart."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
 def models_for(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Models:
     """The shared ``Models`` of ``folder`` in this Spark application."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), settings)
@@ -46,7 +52,7 @@ def candidate_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     m = models_for(spark, folder)
     snap = m.candidate_snapshot
     version = snap.agg(F.max("batch_id")).first()[0]
-    return sinks.publish_version(snap, run_dir(spark, "tables", "candidate"), str(version))
+    return sinks.publish_version(snap, run_dir(spark, "tables", folder_key(folder), "candidate"), str(version))
 
 
 def talent_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +71,7 @@ def merge_candidate_changes(spark: SparkSession, folder: str, cut=None, end=None
         cut = incremental.batch_median(raw).first()[0]
     if end is None:
         end = raw.agg(F.max("batch_id")).first()[0]
-    root = run_dir(spark, "tables", "candidate_merge")
+    root = run_dir(spark, "tables", folder_key(folder), "candidate_merge")
     existing = sinks.publish_version(latest_by_key(raw.where(F.col("batch_id") <= cut)), root, f"upto-{cut}")
     changes = raw.where((F.col("batch_id") > cut) & (F.col("batch_id") <= end))
     merged = incremental.upsert(existing, changes)
@@ -439,7 +445,6 @@ def daily_refresh(spark: SparkSession, folder: str, state_dir: str | None = None
     Parquet and JSON outputs.  Returns (output, mart, rows) for everything
     published.
     """
-    key = folder.rstrip("/").replace("/", "_")
-    state_dir = state_dir or run_dir(spark, "refresh", key)
+    state_dir = state_dir or run_dir(spark, "refresh", folder_key(folder))
     out_dir = out_dir or fresh_dir(spark, "refresh_out")
     return refresh.run(spark, RawTables(spark, folder), state_dir, out_dir)
