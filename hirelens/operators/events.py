@@ -42,8 +42,10 @@ def distinct_events(raw: DataFrame, settings: Settings, columns=EVENT_COLUMNS) -
 
     ``event_time`` is ``ats_creation_time`` when it parses, else ``Created_Date``.
     """
+    # Rows equal in _id are exact copies, so a plain distinct (a hash aggregate
+    # that combines map-side) removes them; Content is reduced to the flag first.
     return (raw.select(*columns, deleted_flag(settings).alias("is_deleted"))
-               .dropDuplicates(["_id"])
+               .distinct()
                .withColumn("event_time", F.coalesce(utc_ts("ats_creation_time"), utc_ts("Created_Date"))))
 
 

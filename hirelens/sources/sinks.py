@@ -15,19 +15,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def write_parquet(df: DataFrame, path: str, sort_desc: str | None = None, partitions: int | None = None) -> None:
+MAX_RECORDS_PER_FILE = 2_000_000
+
+
+def write_parquet(df: DataFrame, path: str, sort_desc: str | None = None, partitions: int | None = None,
+                  max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Publish ``df`` as zstd Parquet, optionally sorted newest first by ``sort_desc``.
 
     Sorting uses a range repartition so each file holds one slice of the
     order and files together read back in order; no single task sorts
-    everything.
+    everything.  Files are cut at ``max_records_per_file`` rows so a large
+    slice still gives files of a servable size.
     """
     out = df
     if sort_desc is not None:
         n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
         order = F.col(sort_desc).desc_nulls_last()
         out = df.repartitionByRange(n, order).sortWithinPartitions(order)
-    out.write.mode("overwrite").option("compression", "zstd").parquet(path)
+    (out.write.mode("overwrite").option("compression", "zstd").option("maxRecordsPerFile", max_records_per_file)
+        .parquet(path))
 
 
 def land_json(df: DataFrame, path: str) -> None:
