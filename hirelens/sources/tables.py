@@ -51,3 +51,11 @@ class RawTables:
         for name, df in frames.items():
             tables._cache[name] = df
         return tables
+
+
+def read_mart(spark: SparkSession, folder: str, name: str, view: bool = True) -> DataFrame:
+    """A published Parquet mart by name (``<folder>/<name>``), also registered as a temporary view."""
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}")
+    if view:
+        df.createOrReplaceTempView(name)
+    return df

@@ -135,3 +135,17 @@ def test_write_parquet_sorted_newest_first(spark, scratch):
         by_file.setdefault(r["f"], []).append(r["date_created"])
     ordered = [d for f in sorted(by_file) for d in by_file[f]]
     assert ordered == sorted([d for d in days if d], reverse=True) + [None]
+
+
+def test_stringify_nested(spark):
+    df = spark.createDataFrame([("a", {"k": 1}, [1, 2])], "id string, m map<string,int>, xs array<int>")
+    out = scans.stringify_nested(df)
+    assert [f.dataType.simpleString() for f in out.schema.fields] == ["string", "string", "string"]
+    assert tuple(out.collect()[0]) == ("a", '{"k":1}', "[1,2]")
+
+
+def test_read_mart_registers_a_view(spark, scratch):
+    from hirelens.sources.tables import read_mart
+    spark.createDataFrame([("j1",)], "job_id string").write.parquet(f"{scratch}/jobs")
+    read_mart(spark, scratch, "jobs")
+    assert spark.sql("SELECT count(*) FROM jobs").collect()[0][0] == 1
