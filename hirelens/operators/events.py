@@ -37,6 +37,11 @@ def deleted_flag(settings: Settings):
     return (F.col("Content").eqNullSafe(settings.delete_marker) | F.col("archived").eqNullSafe("True"))
 
 
+def event_time():
+    """``ats_creation_time`` when it parses, else ``Created_Date``."""
+    return F.coalesce(utc_ts("ats_creation_time"), utc_ts("Created_Date"))
+
+
 def distinct_events(raw: DataFrame, settings: Settings, columns=EVENT_COLUMNS) -> DataFrame:
     """Landed copies removed (rows equal in ``_id`` are copies), with ``is_deleted``.
 
@@ -46,7 +51,7 @@ def distinct_events(raw: DataFrame, settings: Settings, columns=EVENT_COLUMNS) -
     # that combines map-side) removes them; Content is reduced to the flag first.
     return (raw.select(*columns, deleted_flag(settings).alias("is_deleted"))
                .distinct()
-               .withColumn("event_time", F.coalesce(utc_ts("ats_creation_time"), utc_ts("Created_Date"))))
+               .withColumn("event_time", event_time()))
 
 
 def flag_event_duplicates(events: DataFrame) -> DataFrame:
