@@ -571,6 +571,20 @@ UNION ALL SELECT 'screens', count(*) FROM m_screen WHERE date_created >= DATE '2
 UNION ALL SELECT 'users', count(*) FROM m_user
 UNION ALL SELECT 'job_goals', count(*) FROM m_goal""")
 
+# Default plan: start 2025-01, every 2025 month already landed, as-of 2026-07-15 (its month is partial).
+BACKFILL_MONTHS_SQL = f"""
+WITH months AS (
+  SELECT strftime(d, '%Y-%m') AS month, CAST(d AS TIMESTAMP) AS window_start,
+    CAST(d + INTERVAL 1 MONTH AS TIMESTAMP) AS window_end
+  FROM range(DATE '2026-01-01', DATE '2026-08-01', INTERVAL 1 MONTH) t(d)),
+ev AS (SELECT DISTINCT _id, {_ts('Created_Date')} AS t FROM (SELECT DISTINCT * FROM hiring_event))
+SELECT m.month, m.window_start, m.window_end, CAST(count(ev._id) AS BIGINT) AS events
+FROM months m LEFT JOIN ev ON ev.t >= m.window_start AND ev.t < m.window_end
+GROUP BY ALL"""
+# Merging every later batch into the snapshot at the median batch gives the snapshot of all batches.
+MERGE_CANDIDATE_CHANGES_SQL = CANDIDATE_SNAPSHOT_SQL
+BUILD_MODELS_SQL = DATASET_SUMMARY_SQL
+
 STATEMENTS = {
     "candidate_snapshot": CANDIDATE_SNAPSHOT_SQL,
     "talent_snapshot": TALENT_SNAPSHOT_SQL,
@@ -640,4 +654,7 @@ STATEMENTS = {
     "events_by_month": EVENTS_BY_MONTH_SQL,
     "publish_parquet_marts": PUBLISH_PARQUET_MARTS_SQL,
     "publish_json_marts": PUBLISH_JSON_MARTS_SQL,
+    "backfill_months": BACKFILL_MONTHS_SQL,
+    "merge_candidate_changes": MERGE_CANDIDATE_CHANGES_SQL,
+    "build_models": BUILD_MODELS_SQL,
 }

@@ -129,8 +129,7 @@ def backfill_months(spark: SparkSession, folder: str, start: str = "2025-01", as
     # Planned months are few; broadcasting the window list turns the range test into a map-side filter.
     inside = events.join(F.broadcast(windows), (F.col("_ts") >= F.col("window_start")) & (F.col("_ts") < F.col("window_end")))
     target = fresh_dir(spark, "backfill")
-    (inside.drop("_ts", "window_start", "window_end").repartition("month").write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
+    sinks.write_month_partitions(inside.drop("_ts", "window_start", "window_end"), target)
     counts = inside.groupBy(F.col("month").alias("_m")).agg(F.count(F.lit(1)).alias("events"))
     return (windows.join(counts, F.col("month") == F.col("_m"), "left")
                    .select("month", "window_start", "window_end", F.coalesce("events", F.lit(0)).cast("long").alias("events")))

@@ -88,6 +88,19 @@ def month_of_text(col: str = "Created_Date"):
         F.regexp_replace(F.substring(c, 1, 7), "-", ""))
 
 
+def write_month_partitions(df: DataFrame, path: str, month: str = "month", spread: str = "_id") -> None:
+    """Write ``df`` partitioned by ``month``, replacing only the months present in ``df``.
+
+    Rows are range-partitioned on (month, ``spread``): a large month is cut
+    across many tasks and small months share one, so no task holds a whole
+    month and each month gets few files.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, F.col(month), F.col(spread))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(month).parquet(path))
+
+
 def land_by_month(df: DataFrame, path: str, col: str = "Created_Date") -> DataFrame:
     """Write ``df`` partitioned by creation month, replacing only the months landed.
 
@@ -95,8 +108,7 @@ def land_by_month(df: DataFrame, path: str, col: str = "Created_Date") -> DataFr
     rows per month read back from what was written.
     """
     out = df.withColumn("month", month_of_text(col))
-    (out.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month").parquet(path))
+    write_month_partitions(out, path)
     spark = df.sparkSession
     landed = spark.read.schema(out.schema).parquet(path)
     return landed.groupBy(F.col("month").cast("string").alias("month")).agg(F.count(F.lit(1)).alias("rows"))
