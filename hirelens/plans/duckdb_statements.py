@@ -585,6 +585,41 @@ GROUP BY ALL"""
 MERGE_CANDIDATE_CHANGES_SQL = CANDIDATE_SNAPSHOT_SQL
 BUILD_MODELS_SQL = DATASET_SUMMARY_SQL
 
+_HALF_UP = "CASE WHEN {d} <> 0 THEN floor(({s} * 2 * {n} + {d}) / (2 * {d})) / {s} END"
+
+
+def _half_up(n: str, d: str, places: int) -> str:
+    """n / d rounded half up to ``places`` decimals with integer arithmetic."""
+    return _HALF_UP.format(n=n, d=d, s=10 ** places)
+
+
+_CONV = """SELECT count(date_contacted) AS n0, count(date_screen) AS n1, count(date_screen_actual) AS n2,
+  count(date_interview) AS n3, count(date_offer) AS n4, count(date_hired) AS n5 FROM active_c"""
+STAGE_CONVERSION_SQL = _with(f"""
+, c AS ({_CONV}),
+steps AS (
+  SELECT 'Contacted' AS step, 1 AS position, n0 AS reached, NULL AS previous, n5 AS hires FROM c
+  UNION ALL SELECT 'Recruiter Screen', 2, n1, n0, n5 FROM c
+  UNION ALL SELECT 'Screen Done', 3, n2, n1, n5 FROM c
+  UNION ALL SELECT 'Interview', 4, n3, n2, n5 FROM c
+  UNION ALL SELECT 'Offer', 5, n4, n3, n5 FROM c
+  UNION ALL SELECT 'Hired', 6, n5, n4, n5 FROM c)
+SELECT step, position, CAST(reached AS BIGINT) AS reached, {_half_up('reached * 100', 'previous', 1)} AS rate,
+  {_half_up('reached', 'hires', 1)} AS per_hire
+FROM steps""")
+LOST_REASONS_SQL = _with("""
+SELECT reason_not_interested AS reason, CAST(count(*) AS BIGINT) AS lost,
+  CAST(count(CASE WHEN is_candidate_disqualified THEN 1 END) AS BIGINT) AS disqualified,
+  CAST(count(CASE WHEN is_candidate_archived THEN 1 END) AS BIGINT) AS archived
+FROM x_candidates WHERE is_candidate_archived OR is_candidate_disqualified GROUP BY reason_not_interested""")
+SOURCE_EFFECTIVENESS_SQL = _with(f"""
+SELECT source, CAST(count(*) AS BIGINT) AS candidates,
+  CAST(count(CASE WHEN NOT is_candidate_archived AND NOT is_candidate_disqualified THEN 1 END) AS BIGINT) AS active,
+  CAST(count(date_screen) AS BIGINT) AS screened,
+  CAST(count(CASE WHEN stage_current_type = 'Hired' THEN 1 END) AS BIGINT) AS hired,
+  {_half_up("count(CASE WHEN stage_current_type = 'Hired' THEN 1 END) * 100", 'count(*)', 1)} AS hire_rate
+FROM x_candidates GROUP BY source""")
+
 STATEMENTS = {
     "candidate_snapshot": CANDIDATE_SNAPSHOT_SQL,
     "talent_snapshot": TALENT_SNAPSHOT_SQL,
@@ -657,4 +692,7 @@ STATEMENTS = {
     "backfill_months": BACKFILL_MONTHS_SQL,
     "merge_candidate_changes": MERGE_CANDIDATE_CHANGES_SQL,
     "build_models": BUILD_MODELS_SQL,
+    "stage_conversion": STAGE_CONVERSION_SQL,
+    "lost_reasons": LOST_REASONS_SQL,
+    "source_effectiveness": SOURCE_EFFECTIVENESS_SQL,
 }

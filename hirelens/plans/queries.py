@@ -447,3 +447,17 @@ def daily_refresh(spark: SparkSession, folder: str, state_dir: str | None = None
     state_dir = state_dir or run_dir(spark, "refresh", folder_key(folder))
     out_dir = out_dir or fresh_dir(spark, "refresh_out")
     return refresh.run(spark, RawTables(spark, folder), state_dir, out_dir)
+
+
+# ---------------------------------------------------------------- planned funnel analytics
+def stage_conversion(spark: SparkSession, folder: str, client=None, recruiter=None, period="all",
+                     as_of=None) -> DataFrame:
+    return reports.stage_conversion(models_for(spark, folder), client, recruiter, period, as_of)
+
+
+def lost_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.lost_reasons(models_for(spark, folder))
+
+
+def source_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.source_effectiveness(models_for(spark, folder))

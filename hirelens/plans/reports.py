@@ -367,3 +367,53 @@ def time_to_hire_kpis(m: Models, client=None, recruiter=None) -> DataFrame:
 
 def _mean_or_zero(e) -> F.Column:
     return F.coalesce(round_half_even(F.avg(e)), F.lit(0)).cast("int")
+
+
+# ---------------------------------------------------------------- planned funnel analytics
+CONVERSION_STEPS = (
+    ("Contacted", "date_contacted"), ("Recruiter Screen", "date_screen"), ("Screen Done", "date_screen_actual"),
+    ("Interview", "date_interview"), ("Offer", "date_offer"), ("Hired", "date_hired"),
+)
+
+
+def stage_conversion(m: Models, client=None, recruiter=None, period="all", as_of=None) -> DataFrame:
+    """How far active candidates got: per funnel step, how many reached it.
+
+    ``reached`` counts candidates with the step's date (dates are backfilled,
+    so reaching a step implies the earlier ones); ``rate`` is reached as a
+    percentage of the previous step, to one place; ``per_hire`` is how many
+    reached the step for each hire, to one place (the new-role estimate).
+    Filters as in the funnel.  One aggregate pass, then six rows.
+    """
+    c = _candidates_with_jobs(m, client, recruiter, period, as_of)
+    counts = c.agg(*[F.count(col).cast("long").alias(f"_n{i}") for i, (_, col) in enumerate(CONVERSION_STEPS)])
+    parts = ", ".join(
+        f"'{name}', {i + 1}, _n{i}, {('_n' + str(i - 1)) if i else 'CAST(NULL AS BIGINT)'}"
+        for i, (name, _) in enumerate(CONVERSION_STEPS))
+    hires = f"_n{len(CONVERSION_STEPS) - 1}"
+    rows = counts.selectExpr(f"stack({len(CONVERSION_STEPS)}, {parts}) as (step, position, reached, previous)",
+                             f"{hires} as hires")
+    return rows.select(
+        "step", F.col("position").cast("int").alias("position"), F.col("reached").cast("long").alias("reached"),
+        half_up_ratio(F.col("reached") * 100, "previous", 1).alias("rate"),
+        half_up_ratio("reached", "hires", 1).alias("per_hire"))
+
+
+def lost_reasons(m: Models) -> DataFrame:
+    """Candidates lost (archived or disqualified) per not-interested reason; no reason is its own row."""
+    c = marts.mart_candidates(m).where(F.col("is_candidate_archived") | F.col("is_candidate_disqualified"))
+    return c.groupBy(F.col("reason_not_interested").alias("reason")).agg(
+        F.count(F.lit(1)).cast("long").alias("lost"),
+        F.count(F.when(F.col("is_candidate_disqualified"), 1)).cast("long").alias("disqualified"),
+        F.count(F.when(F.col("is_candidate_archived"), 1)).cast("long").alias("archived"))
+
+
+def source_effectiveness(m: Models) -> DataFrame:
+    """Per sourcing channel: candidates, active ones, screened, hired and the hire rate in percent."""
+    c = marts.mart_candidates(m)
+    out = c.groupBy("source").agg(
+        F.count(F.lit(1)).cast("long").alias("candidates"),
+        F.count(F.when(_active(), 1)).cast("long").alias("active"),
+        F.count("date_screen").cast("long").alias("screened"),
+        F.count(F.when(F.col("stage_current_type") == "Hired", 1)).cast("long").alias("hired"))
+    return out.withColumn("hire_rate", half_up_ratio(F.col("hired") * 100, "candidates", 1))
