@@ -115,4 +115,4 @@ def summary(counts: DataFrame, floor: dt.date, as_of: dt.date) -> DataFrame:
 
 
 def write_summary(counts: DataFrame, path: str, floor: dt.date, as_of: dt.date) -> None:
-    summary(counts, floor, as_of).coalesce(1).write.mode("overwrite").json(path)
+    summary(counts, floor, as_of).coalesce(1).write.mode("errorifexists").json(path)

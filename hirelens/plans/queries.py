@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.config import DEFAULT_SETTINGS, Settings
-from hirelens.functions import utc_ts
+from hirelens.functions import month_label, utc_day, utc_ts
 from hirelens.operators import events as ev_ops
 from hirelens.operators import incremental, people, stages
 from hirelens.operators.keys import latest_by_key
@@ -22,6 +22,7 @@ from hirelens.plans import marts, publish, refresh, reports
 from hirelens.plans.models import MODEL_TABLES, Models
 from hirelens.session import fresh_dir, run_dir
 from hirelens.sources import sinks
+from hirelens.sources.schemas import raw_schema
 from hirelens.sources.tables import RawTables
 
 _MODELS: dict[tuple, Models] = {}
@@ -83,9 +84,9 @@ def changed_since(spark: SparkSession, folder: str, mark: str = "2026-06-01T00:0
     raw = RawTables(spark, folder)["candidate"]
     changes = incremental.changed_since(raw, mark)
     root = fresh_dir(spark, "candidate_changes")
-    changes.write.mode("overwrite").parquet(f"{root}/rows")
+    changes.write.parquet(f"{root}/rows")
     written = spark.read.parquet(f"{root}/rows")
-    written.select("next_mark").limit(1).withColumn("table", F.lit("candidate")).write.mode("overwrite").json(
+    written.select("next_mark").limit(1).withColumn("table", F.lit("candidate")).write.json(
         f"{root}/mark")
     return written
 
@@ -124,13 +125,15 @@ def backfill_months(spark: SparkSession, folder: str, start: str = "2025-01", as
         done = [f"2025-{i:02d}" for i in range(1, 13)] if start <= "2025-01" else []
         done = [d for d in done if d >= start]
     windows = incremental.month_windows(spark, start, as_of, done)
-    events = (RawTables(spark, folder)["hiring_event"].dropDuplicates(["_id"])
-              .withColumn("_ts", utc_ts("Created_Date")).where(F.col("_ts").isNotNull()))
-    # Planned months are few; broadcasting the window list turns the range test into a map-side filter.
-    inside = events.join(F.broadcast(windows), (F.col("_ts") >= F.col("window_start")) & (F.col("_ts") < F.col("window_end")))
+    # A half-open calendar-month window holds exactly the times whose UTC month is that month,
+    # so the window test is an equi-join on the month against the (calendar-bounded) plan.
+    events = (RawTables(spark, folder)["hiring_event"].distinct()
+              .withColumn("month", month_label(utc_day(utc_ts("Created_Date")))))
+    inside = events.join(F.broadcast(windows.select("month")), "month", "left_semi")
     target = fresh_dir(spark, "backfill")
-    sinks.write_month_partitions(inside.drop("_ts", "window_start", "window_end"), target)
-    counts = inside.groupBy(F.col("month").alias("_m")).agg(F.count(F.lit(1)).alias("events"))
+    sinks.write_month_partitions(inside, target)
+    landed = spark.read.schema(raw_schema("hiring_event").add("month", "string")).parquet(target)
+    counts = landed.groupBy(F.col("month").alias("_m")).agg(F.count(F.lit(1)).alias("events"))
     return (windows.join(counts, F.col("month") == F.col("_m"), "left")
                    .select("month", "window_start", "window_end", F.coalesce("events", F.lit(0)).cast("long").alias("events")))
 

@@ -19,26 +19,27 @@ MAX_RECORDS_PER_FILE = 2_000_000
 
 
 def write_parquet(df: DataFrame, path: str, sort_desc: str | None = None, partitions: int | None = None,
-                  max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
+                  max_records_per_file: int = MAX_RECORDS_PER_FILE, mode: str = "errorifexists") -> None:
     """Publish ``df`` as zstd Parquet, optionally sorted newest first by ``sort_desc``.
 
     Sorting uses a range repartition so each file holds one slice of the
     order and files together read back in order; no single task sorts
     everything.  Files are cut at ``max_records_per_file`` rows so a large
-    slice still gives files of a servable size.
+    slice still gives files of a servable size.  An existing dataset at
+    ``path`` is an error unless ``mode`` says otherwise.
     """
     out = df
     if sort_desc is not None:
         n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
         order = F.col(sort_desc).desc_nulls_last()
         out = df.repartitionByRange(n, order).sortWithinPartitions(order)
-    (out.write.mode("overwrite").option("compression", "zstd").option("maxRecordsPerFile", max_records_per_file)
+    (out.write.mode(mode).option("compression", "zstd").option("maxRecordsPerFile", max_records_per_file)
         .parquet(path))
 
 
-def land_json(df: DataFrame, path: str) -> None:
+def land_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Land a raw table as JSON Lines; NULL fields are left out of each record."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode(mode).json(path)
 
 
 def json_ready(df: DataFrame) -> DataFrame:
@@ -76,9 +77,9 @@ def iso_utc_text(ts):
     return F.when(ts.isNull(), F.lit(None).cast("string")).when(rest == 0, day_text).otherwise(clock)
 
 
-def write_json(df: DataFrame, path: str) -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a JSON dataset with null fields kept."""
-    json_ready(df).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    json_ready(df).write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
 def month_of_text(col: str = "Created_Date"):
