@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions import blank, flag_loose, nonblank, trim_space, utc_ts
+from hirelens.functions import blank, flag_loose, nonblank, spread_key, trim_space, utc_ts
 from hirelens.operators.keys import Order, mark_first, pick_first
 from hirelens.operators.lookups import Lookups
 
@@ -77,8 +77,11 @@ def flag_candidate_duplicates(candidates: DataFrame, talent: DataFrame) -> DataF
     own ``linkedin`` is blank.
     """
     urls = talent.select(F.col("_id").alias("_t_id"), F.col("linkedin").alias("_t_url"))
+    # Blank person references never match; spreading them keeps them out of one join partition.
+    has_talent = nonblank("Talent")
     base = (candidates.select("_id", "Job", "Talent", "linkedin", utc_ts("Created_Date").alias("_ts"))
-                      .join(urls, F.col("Talent") == F.col("_t_id"), "left"))
+                      .join(urls, (spread_key(F.when(has_talent, F.col("Talent")), "_id") == F.col("_t_id")) & has_talent,
+                            "left"))
     ranked = mark_first(base, ["Job", "_t_url"], [Order(F.col("_ts"))], "_id", "_first")
     return ranked.select("_id", (~F.col("_first") & ~blank("linkedin")).alias("is_candidate_duplicated"))
 

@@ -230,3 +230,16 @@ def test_land_by_month_keeps_unknown_and_boundary(spark, scratch):
     ])
     got = dict(sinks.land_by_month(ev, f"{scratch}/months").collect())
     assert got == {"202502": 1, "202501": 1, "unknown": 3}
+
+
+def test_newest_records_matches_a_full_sort(spark):
+    import random
+    rnd = random.Random(7)
+    days = ["2025-01-0%dT1%d:00:00.000Z" % (rnd.randint(1, 9), rnd.randint(0, 9)) for _ in range(200)]
+    rows = [(f"c{i:03d}", d if i % 17 else None) for i, d in enumerate(days)]
+    df = spark.createDataFrame(rows, "_id string, Created_Date string")
+    ordered = sorted(rows, key=lambda r: (r[1] is None, -(dt.datetime.fromisoformat(r[1][:19]).timestamp()) if r[1] else 0,
+                                          [-ord(ch) for ch in r[0]]))
+    for n in (1, 25, 190, 195, 500):
+        got = [r[0] for r in incremental.newest_records(df, n).collect()]
+        assert sorted(got) == sorted(r[0] for r in ordered[:n])
