@@ -8,6 +8,7 @@ schema instead of failing later in a join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from hirelens.sources.schemas import raw_schema
@@ -28,6 +29,46 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
         raise
 
 
+def _listing(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """(name, is_folder) of the entries of ``folder``; empty when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [(st.getPath().getName(), st.isDirectory()) for st in fs.listStatus(hpath)]
+
+
+def load_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load one raw table from the best source landed in ``folder``.
+
+    In order: a CSV export named after the table (any letter case, ``.csv``
+    or ``.csv.gz``); monthly shards in ``<table>_shards/`` (one sub-folder per
+    month, columns may drift); a JSON file ``<table>.json`` (an array of
+    records); Parquet ``<table>.parquet``.  Every source is read with the
+    declared schema; a table with no source is empty.
+    """
+    from hirelens.sources import scans
+
+    folder = folder.rstrip("/")
+    schema = raw_schema(table)
+    entries = _listing(spark, folder)
+    names = {name.lower(): (name, is_dir) for name, is_dir in entries}
+    for suffix in (".csv.gz", ".csv"):
+        hit = names.get(f"{table.lower()}{suffix}")
+        if hit and not hit[1]:
+            return scans.scan_csv(spark, f"{folder}/{hit[0]}", schema).rows
+    shards = names.get(f"{table.lower()}_shards")
+    if shards and shards[1]:
+        union = scans.union_shards(spark, scans.list_folders(spark, f"{folder}/{shards[0]}")).table
+        have = set(union.columns)
+        return union.select(*[(F.col(c) if c in have else F.lit(None)).cast(f.dataType).alias(c)
+                              for c, f in zip(schema.names, schema.fields)])
+    if f"{table.lower()}.json" in names:
+        return scans.scan_json(spark, f"{folder}/{names[table.lower() + '.json'][0]}", schema, multi_line=True)
+    return read_raw(spark, folder, table)
+
+
 class RawTables:
     """The raw tables of one export folder, read lazily and at most once each."""
 

@@ -149,3 +149,28 @@ def test_read_mart_registers_a_view(spark, scratch):
     spark.createDataFrame([("j1",)], "job_id string").write.parquet(f"{scratch}/jobs")
     read_mart(spark, scratch, "jobs")
     assert spark.sql("SELECT count(*) FROM jobs").collect()[0][0] == 1
+
+
+def test_load_raw_picks_the_best_source(spark, scratch):
+    from hirelens.sources.tables import load_raw
+    folder = _local(scratch)
+    os.makedirs(folder, exist_ok=True)
+    # Made-up export: a CSV named in another letter case wins over JSON and Parquet.
+    with gzip.open(f"{folder}/Hiring_Event.csv.gz", "wb") as f:
+        f.write(b'"_id","batch_id","Content"\n"e1","3","a\nb"\n"e2","",""\n')
+    with open(f"{folder}/hiring_event.json", "w") as f:
+        f.write('[{"_id": "json"}]')
+    ev = {r["_id"]: r for r in load_raw(spark, scratch, "hiring_event").collect()}
+    assert set(ev) == {"e1", "e2"} and ev["e1"]["batch_id"] == 3 and ev["e1"]["Content"] == "a\nb"
+    assert ev["e2"]["batch_id"] is None and ev["e2"]["Content"] is None
+    # Shards with drifting columns.
+    spark.createDataFrame([("t1", "A")], "_id string, Full_name string").write.parquet(f"{scratch}/talent_shards/m=2024-12")
+    spark.createDataFrame([("t2", "x", 5)], "_id string, linkedin string, batch_id long").write.parquet(
+        f"{scratch}/talent_shards/m=2025-01")
+    tal = {r["_id"]: r for r in load_raw(spark, scratch, "talent").collect()}
+    assert tal["t1"]["Full_name"] == "A" and tal["t1"]["linkedin"] is None and tal["t2"]["batch_id"] == 5
+    # JSON only, then nothing at all.
+    with open(f"{folder}/staff.json", "w") as f:
+        f.write('[{"_id": "s1", "First_Name": "Ana"}]')
+    assert [r["First_Name"] for r in load_raw(spark, scratch, "staff").collect()] == ["Ana"]
+    assert load_raw(spark, scratch, "company").count() == 0
