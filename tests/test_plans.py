@@ -41,3 +41,16 @@ def test_models_do_not_depend_on_partition_count(spark, scratch, model):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert diff(results[0], results[1]) == ""
+
+
+def test_lookups_keep_row_counts_and_monthly_counts_add_up(spark):
+    from pyspark.sql import functions as F
+    from hirelens.plans import marts
+    m = queries.models_for(spark, data_dir("odd"))
+    snapshot = m.candidate_snapshot.count()
+    assert m.candidate.count() == snapshot == m.candidate_stage.count()
+    assert m.screen.count() == m.raw["screen_note"].count()
+    live = m.raw_events.where(~F.col("is_deleted"))
+    assert m.event.count() == live.count()
+    kept = m.event.where(~F.col("is_event_duplicated")).count()
+    assert marts.events_monthly(m).agg(F.sum("count")).collect()[0][0] == kept
