@@ -119,8 +119,9 @@ def first_touch(events: DataFrame) -> DataFrame:
     cand_ok = F.col("candidate_id").isNotNull()
     tal_ok = nonblank("talent_id")
     out = (events
-           .join(by_cand, (spread_key(F.when(cand_ok, F.col("candidate_id")), "_id") == F.col("_ft_cand")) & cand_ok,
-                 "left")
+           # The same key expression as the candidate join in resolve_event_keys, so the
+           # event rows are not shuffled again when both joins are shuffle joins.
+           .join(by_cand, (spread_key("candidate_id", "_id") == F.col("_ft_cand")) & cand_ok, "left")
            .join(by_tal, (spread_key(F.when(tal_ok, F.col("talent_id")), "_id") == F.col("_ft_tal")) & tal_ok,
                  "left"))
     return (out.withColumn("who_created_event_first", F.coalesce("_ft_c", "_ft_t"))

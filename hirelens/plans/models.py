@@ -189,16 +189,27 @@ class Models:
     def event(self) -> DataFrame:
         return self._keep("event", self._build_event)
 
+    @property
+    def keyed_events(self) -> DataFrame:
+        """Surviving events with resolved keys and decoded names, written once.
+
+        First touch, message versions and engagement each read this table
+        (only the columns they need), instead of each re-running the join
+        with the candidate snapshot.
+        """
+        def build():
+            lk = self.lookups
+            e = ev_ops.drop_deleted_events(self.raw_events)
+            e = ev_ops.resolve_event_keys(e, self.candidate_snapshot)
+            e = lk.decode(e, "event_type", "EventType", "_event_type_name")
+            e = e.join(lk.stages(), F.col("moved_to_stage") == F.col("_stage_id"), "left")
+            e = lk.decode(e, "Automation_flow", "Automationflow", "automation_flow_name")
+            e = e.join(lk.steps(), F.col("Automation_step") == F.col("_step_id"), "left")
+            return e.withColumn("event_type", F.col("_event_type_name"))
+        return self._keep("keyed_events", build)
+
     def _build_event(self) -> DataFrame:
-        lk = self.lookups
-        e = ev_ops.drop_deleted_events(self.raw_events)
-        e = ev_ops.resolve_event_keys(e, self.candidate_snapshot)
-        e = lk.decode(e, "event_type", "EventType", "_event_type_name")
-        e = e.join(lk.stages(), F.col("moved_to_stage") == F.col("_stage_id"), "left")
-        e = lk.decode(e, "Automation_flow", "Automationflow", "automation_flow_name")
-        e = e.join(lk.steps(), F.col("Automation_step") == F.col("_step_id"), "left")
-        e = e.withColumn("event_type", F.col("_event_type_name"))
-        e = ev_ops.first_touch(e)
+        e = ev_ops.first_touch(self.keyed_events)
         e = ev_ops.attach_message_version(e, self.raw["outreach_message"])
         e = ev_ops.flag_engagement(e)
         step_name = F.when(F.col("_step_id").isNotNull(), F.concat(
