@@ -52,3 +52,11 @@ def raw_schema(table: str) -> T.StructType:
 
 def text_schema(columns) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+
+# Flag columns of each raw table (text 'True'/'False'/'1'/...; JSON may carry real booleans).
+FLAG_COLUMNS: dict[str, tuple[str, ...]] = {
+    "company": ("client",),
+    "job": ("archived", "test", "executive_search", "external_recruiter"),
+    "candidate": ("disqualified", "archived"),
+    "hiring_event": ("AI", "archived", "external_recruiter", "not_fit"),
+}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from hirelens.sources.schemas import raw_schema
+from hirelens.sources.schemas import FLAG_COLUMNS, raw_schema
 
 
 def table_path(folder: str, table: str) -> str:
@@ -65,7 +65,8 @@ def load_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
         return union.select(*[(F.col(c) if c in have else F.lit(None)).cast(f.dataType).alias(c)
                               for c, f in zip(schema.names, schema.fields)])
     if f"{table.lower()}.json" in names:
-        return scans.scan_json(spark, f"{folder}/{names[table.lower() + '.json'][0]}", schema, multi_line=True)
+        return scans.scan_json(spark, f"{folder}/{names[table.lower() + '.json'][0]}", schema, multi_line=True,
+                               flag_columns=FLAG_COLUMNS.get(table, ()))
     return read_raw(spark, folder, table)
 
 

@@ -173,4 +173,8 @@ def test_load_raw_picks_the_best_source(spark, scratch):
     with open(f"{folder}/staff.json", "w") as f:
         f.write('[{"_id": "s1", "First_Name": "Ana"}]')
     assert [r["First_Name"] for r in load_raw(spark, scratch, "staff").collect()] == ["Ana"]
+    with open(f"{folder}/candidate.json", "w") as f:
+        f.write('[{"_id": "c1", "archived": true, "disqualified": false}]')
+    c = load_raw(spark, scratch, "candidate").collect()[0]
+    assert (c["archived"], c["disqualified"]) == ("True", "False")
     assert load_raw(spark, scratch, "company").count() == 0
