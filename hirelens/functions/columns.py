@@ -79,6 +79,11 @@ def month_label(day) -> Column:
     return F.date_format(_col(day), "yyyy-MM")
 
 
+def month_short_label(day) -> Column:
+    """Short month label of a date for charts, such as 'Jan 25'."""
+    return F.date_format(_col(day), "MMM yy")
+
+
 def day_diff(end, start) -> Column:
     """Whole days from ``start`` to ``end``."""
     return F.datediff(_col(end), _col(start))

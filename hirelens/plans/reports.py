@@ -92,15 +92,30 @@ def _small(m: Models, df: DataFrame) -> DataFrame:
     return broadcast_if_small(df, df.count(), m.settings.broadcast_max_rows)
 
 
-def _candidates_with_jobs(m: Models, client=None, recruiter=None, period="all", as_of=None) -> DataFrame:
-    """Active candidates with their mart_jobs row's client and recruiter, filtered."""
-    jobs = marts.mart_jobs(m).select(F.col("job_id").alias("_mj_id"), F.col("client_id").alias("_mj_client"),
-                                     F.col("job_recruiter").alias("_mj_recruiter"))
-    c = marts.mart_candidates(m).where(_active())
-    c = filter_period(c, period, as_of or m.settings.as_of)
+def is_active() -> F.Column:
+    """An active candidate: neither archived nor disqualified."""
+    return _active()
+
+
+def is_open_job() -> F.Column:
+    """An open job: not archived, and not a test job (test NULL counts as not a test)."""
+    return _open_job()
+
+
+def filter_scope(candidates: DataFrame, jobs: DataFrame, client=None, recruiter=None,
+                 broadcast_max_rows: int | None = None) -> DataFrame:
+    """Candidates whose job (looked up in ``jobs`` by job_id) has the given client and recruiter.
+
+    With neither filter the candidates pass unchanged, with no join.  The
+    jobs side is counted and broadcast only within ``broadcast_max_rows``.
+    """
     if client is None and recruiter is None:
-        return c
-    c = c.join(_small(m, jobs), F.col("job_id") == F.col("_mj_id"), "left")
+        return candidates
+    dims = jobs.select(F.col("job_id").alias("_mj_id"), F.col("client_id").alias("_mj_client"),
+                       F.col("job_recruiter").alias("_mj_recruiter"))
+    if broadcast_max_rows is not None:
+        dims = broadcast_if_small(dims, dims.count(), broadcast_max_rows)
+    c = candidates.join(dims, F.col("job_id") == F.col("_mj_id"), "left")
     if client is not None:
         c = c.where(F.col("_mj_client") == client)
     if recruiter is not None:
@@ -108,6 +123,12 @@ def _candidates_with_jobs(m: Models, client=None, recruiter=None, period="all",
     return c.drop("_mj_id", "_mj_client", "_mj_recruiter")
 
 
+def _candidates_with_jobs(m: Models, client=None, recruiter=None, period="all", as_of=None) -> DataFrame:
+    """Active candidates in the period, scoped to the client and recruiter of their mart_jobs row."""
+    c = filter_period(marts.mart_candidates(m).where(_active()), period, as_of or m.settings.as_of)
+    return filter_scope(c, marts.mart_jobs(m), client, recruiter, m.settings.broadcast_max_rows)
+
+
 def _hires(m: Models, client=None, recruiter=None) -> DataFrame:
     """Active hires with both creation and hire dates, with ``tth`` in days."""
     c = _candidates_with_jobs(m, client, recruiter)

@@ -243,3 +243,20 @@ def test_newest_records_matches_a_full_sort(spark):
     for n in (1, 25, 190, 195, 500):
         got = [r[0] for r in incremental.newest_records(df, n).collect()]
         assert sorted(got) == sorted(r[0] for r in ordered[:n])
+
+
+def test_month_short_label(spark):
+    from hirelens.functions import month_short_label
+    df = spark.createDataFrame([(D(2025, 1, 31),), (None,)], "d date")
+    assert [r[0] for r in df.select(month_short_label("d")).collect()] == ["Jan 25", None]
+
+
+def test_filter_scope_by_client_and_recruiter(spark):
+    cands = spark.createDataFrame([("c1", "j1"), ("c2", "j2"), ("c3", None)], "candidate_id string, job_id string")
+    jobs = spark.createDataFrame([("j1", "k1", "r1"), ("j2", "k2", "r1")],
+                                 "job_id string, client_id string, job_recruiter string")
+    def ids(df):
+        return sorted(r[0] for r in df.collect())
+    assert ids(reports.filter_scope(cands, jobs)) == ["c1", "c2", "c3"]
+    assert ids(reports.filter_scope(cands, jobs, client="k2")) == ["c2"]
+    assert ids(reports.filter_scope(cands, jobs, recruiter="r1", broadcast_max_rows=10)) == ["c1", "c2"]
