@@ -42,20 +42,24 @@ def flag_talent_duplicates(talent: DataFrame, keys=("linkedin_link", "LinkedinMa
     the same non-blank key has a non-NULL creation time at or before theirs.
     People tied at the earliest time are all duplicates; a NULL time is never
     flagged and flags no one.  ``talent`` needs ``_id``, ``_ts`` and the keys.
+
+    The keys are stacked into one (key kind, value) column, so the three
+    tests run as one aggregate-and-join chain rather than three.
     """
-    flagged = None
-    for k in keys:
-        rows = talent.where(nonblank(k) & F.col("_ts").isNotNull()).select("_id", F.col(k).alias("_key"), "_ts")
-        first = (rows.groupBy("_key", "_ts").agg(F.count(F.lit(1)).alias("_n"))
-                     .groupBy("_key").agg(F.min(F.struct("_ts", "_n")).alias("_m"))
-                     .select(F.col("_key").alias("_mk"), F.col("_m._ts").alias("_min_ts"),
-                             F.col("_m._n").alias("_min_n")))
-        hit = (rows.join(first, F.col("_key") == F.col("_mk"))
-                   .where((F.col("_ts") > F.col("_min_ts")) | (F.col("_min_n") >= 2))
-                   .select("_id"))
-        flagged = hit if flagged is None else flagged.unionByName(hit)
-    flagged = flagged.distinct().select(F.col("_id").alias("_dup_id"), F.lit(True).alias("_dup"))
-    return (talent.select("_id").join(flagged, F.col("_id") == F.col("_dup_id"), "left")
+    pairs = F.array(*[F.struct(F.lit(i).alias("k"), F.col(c).cast("string").alias("v")) for i, c in enumerate(keys)])
+    rows = (talent.where(F.col("_ts").isNotNull())
+                  .select("_id", "_ts", F.inline(pairs))
+                  .where(nonblank("v")))
+    # Per (kind, value): the earliest time and how many people share it.
+    first = (rows.groupBy("k", "v", "_ts").agg(F.count(F.lit(1)).alias("_n"))
+                 .groupBy("k", "v").agg(F.min(F.struct("_ts", "_n")).alias("_m"))
+                 .select(F.col("k").alias("_fk"), F.col("v").alias("_fv"), F.col("_m._ts").alias("_min_ts"),
+                         F.col("_m._n").alias("_min_n")))
+    hit = (rows.join(first, (F.col("k") == F.col("_fk")) & (F.col("v") == F.col("_fv")))
+               .where((F.col("_ts") > F.col("_min_ts")) | (F.col("_min_n") >= 2))
+               .select(F.col("_id").alias("_dup_id")).distinct()
+               .withColumn("_dup", F.lit(True)))
+    return (talent.select("_id").join(hit, F.col("_id") == F.col("_dup_id"), "left")
                   .select("_id", F.coalesce("_dup", F.lit(False)).alias("is_talent_duplicated")))
 
 
