@@ -7,7 +7,6 @@ tables of a folder are built once and shared by every query on it.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession

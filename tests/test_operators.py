@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from hirelens.functions import flag_loose, flag_strict, flag_three_way, flag_true_or_null, half_up_ratio
 from hirelens.operators import events as ev_ops
 from hirelens.operators import incremental, people, stages
