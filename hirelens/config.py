@@ -45,8 +45,9 @@ class Settings:
     monthly_since: str = "2025-01"
     activity_top_k: int = 8
     top_k: int = 10
-    # Cap of the newest-records extract.
+    # Caps of the newest-records extract: applications and people, then outreach messages.
     newest_n: int = 50_000
+    newest_messages_n: int = 10_000
 
 
 DEFAULT_SETTINGS = Settings()

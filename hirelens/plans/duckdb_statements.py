@@ -620,6 +620,13 @@ SELECT source, CAST(count(*) AS BIGINT) AS candidates,
   {_half_up("count(CASE WHEN stage_current_type = 'Hired' THEN 1 END) * 100", 'count(*)', 1)} AS hire_rate
 FROM x_candidates GROUP BY source""")
 
+NEWEST_TALENT_SQL = _with(f"""
+SELECT _id, {_ts('Created_Date')} AS created FROM tal_snap
+ORDER BY created DESC NULLS LAST, _id DESC LIMIT 50000""")
+NEWEST_MESSAGES_SQL = f"""
+SELECT _id, {_ts('Created_Date')} AS created FROM outreach_message
+ORDER BY created DESC NULLS LAST, _id DESC LIMIT 10000"""
+
 STATEMENTS = {
     "candidate_snapshot": CANDIDATE_SNAPSHOT_SQL,
     "talent_snapshot": TALENT_SNAPSHOT_SQL,
@@ -695,4 +702,6 @@ STATEMENTS = {
     "stage_conversion": STAGE_CONVERSION_SQL,
     "lost_reasons": LOST_REASONS_SQL,
     "source_effectiveness": SOURCE_EFFECTIVENESS_SQL,
+    "newest_talent": NEWEST_TALENT_SQL,
+    "newest_messages": NEWEST_MESSAGES_SQL,
 }

@@ -96,6 +96,18 @@ def newest_candidates(spark: SparkSession, folder: str, n: int | None = None) ->
     return incremental.newest_records(m.candidate_snapshot, m.settings.newest_n if n is None else n)
 
 
+def newest_talent(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    """The newest N people (_id, created) by creation time, as the capped extract keeps them."""
+    m = models_for(spark, folder)
+    return incremental.newest_records(m.talent_snapshot, m.settings.newest_n if n is None else n)
+
+
+def newest_messages(spark: SparkSession, folder: str, n: int | None = None) -> DataFrame:
+    """The newest N outreach messages (_id, created) by creation time, as the capped extract keeps them."""
+    m = models_for(spark, folder)
+    return incremental.newest_records(m.raw["outreach_message"], m.settings.newest_messages_n if n is None else n)
+
+
 def scope_extract(spark: SparkSession, folder: str, floor: str | None = None) -> DataFrame:
     """Rows each source table keeps under the full-extract filters."""
     m = models_for(spark, folder)
