@@ -491,8 +491,20 @@ FROM m_goal g JOIN x_jobs j ON j.job_id = g.job_id
 LEFT JOIN x_candidates c ON c.job_id = g.job_id AND c.stage_current_type = 'Hired'
 GROUP BY j.client_id"""
 CLIENT_GOALS_SQL = _with(_GOALS)
-CLIENT_FILL_RATE_SQL = _with(f"""
-, d AS ({_DELIVERY}), g AS ({_GOALS}),
+# Goals counted once each; filled counts the distinct hires on the client's jobs that have a goal.
+_GOALS_ONCE = """
+SELECT j.client_id, sum(g.goal_number)::BIGINT AS total_goal,
+  CAST((SELECT count(DISTINCT c.candidate_id) FROM x_candidates c
+        WHERE c.stage_current_type = 'Hired' AND c.job_id IN (
+          SELECT g2.job_id FROM m_goal g2 JOIN x_jobs j2 ON j2.job_id = g2.job_id
+          WHERE j2.client_id IS NOT DISTINCT FROM j.client_id)) AS INTEGER) AS filled
+FROM m_goal g JOIN x_jobs j ON j.job_id = g.job_id
+GROUP BY j.client_id"""
+
+
+def _fill_rate(goals: str) -> str:
+    return _with(f"""
+, d AS ({_DELIVERY}), g AS ({goals}),
 r AS (
   SELECT d.*, CASE WHEN g.client_id IS NULL THEN 0 ELSE g.total_goal END AS goal,
     CAST(coalesce(g.filled, 0) AS INTEGER) AS filled
@@ -502,6 +514,10 @@ f AS (
 SELECT *, CASE WHEN fill_rate >= 120 THEN 'green' WHEN fill_rate >= 100 THEN 'light green'
                WHEN fill_rate >= 75 THEN 'yellow' WHEN fill_rate >= 50 THEN 'orange' ELSE 'red' END AS band
 FROM f""")
+
+
+CLIENT_FILL_RATE_SQL = _fill_rate(_GOALS)
+CLIENT_FILL_RATE_GOALS_ONCE_SQL = _fill_rate(_GOALS_ONCE)
 FILTER_PERIOD_SQL = _with("""
 SELECT candidate_id, date_created FROM x_candidates
 WHERE date_created BETWEEN DATE '2026-01-01' AND DATE '2026-07-15'""")
@@ -627,6 +643,16 @@ NEWEST_MESSAGES_SQL = f"""
 SELECT _id, {_ts('Created_Date')} AS created FROM outreach_message
 ORDER BY created DESC NULLS LAST, _id DESC LIMIT 10000"""
 
+# Recent jobs where the activity test asks for a recent candidate on the job itself.
+RECENT_JOBS_PER_JOB_SQL = _with("""
+SELECT x.*, j.job_category, j.job_subcategory, j.job_location, j.user_hiring_manager, j.is_external_recruiter,
+  j.executive_search
+FROM x_jobs x JOIN m_job j ON j.job_id = x.job_id
+WHERE (x.test IS NULL OR NOT x.test)
+  AND (x.date_created >= DATE '2024-01-01'
+       OR EXISTS (SELECT 1 FROM m_stage s JOIN m_candidate c ON c.candidate_id = s.candidate_id
+                  WHERE c.job_id = x.job_id AND s.date_created >= DATE '2025-01-01'))""")
+
 STATEMENTS = {
     "candidate_snapshot": CANDIDATE_SNAPSHOT_SQL,
     "talent_snapshot": TALENT_SNAPSHOT_SQL,
@@ -704,4 +730,6 @@ STATEMENTS = {
     "source_effectiveness": SOURCE_EFFECTIVENESS_SQL,
     "newest_talent": NEWEST_TALENT_SQL,
     "newest_messages": NEWEST_MESSAGES_SQL,
+    "recent_jobs_per_job": RECENT_JOBS_PER_JOB_SQL,
+    "client_fill_rate_goals_once": CLIENT_FILL_RATE_GOALS_ONCE_SQL,
 }

@@ -538,3 +538,13 @@ def lost_reasons(spark: SparkSession, folder: str) -> DataFrame:
 def source_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     """Candidates, screens and hires per sourcing channel, with the hire rate."""
     return reports.source_effectiveness(models_for(spark, folder))
+
+
+def recent_jobs_per_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Recent jobs mart with the per-job activity test: created since 2024, or a candidate since 2025 on that job."""
+    return marts.mart_recent_jobs(models_for(spark, folder), per_job=True)
+
+
+def client_fill_rate_goals_once(spark: SparkSession, folder: str) -> DataFrame:
+    """Client fill rate with each hiring goal counted once, not once per hire on its job."""
+    return reports.client_fill_rate(models_for(spark, folder), count_goals_once=True)
