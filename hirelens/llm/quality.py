@@ -32,7 +32,7 @@ CORE_SHARE, PASSES = 0.75, 6
 #: Groups with fewer texts than this have no estimate, and their texts pass.
 MIN_GROUP = 100
 #: Least variance of a transformed count, so that one that is nearly always zero has a spread.
-MIN_VARIANCE = 0.05
+MIN_VARIANCE = 0.25
 #: Squared distance over which a text is an outlier.  Of normally distributed ones, one in 10 million is.
 MAX_DISTANCE = 43.0
 #: Distances are gathered in bins of this width in their logarithm.
