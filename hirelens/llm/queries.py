@@ -5,18 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import bpe, personal_data, quality, sharding, simhash, token_counts
+from hirelens.llm import bpe, contamination, personal_data, quality, repeats, secret_scan, sharding, \
+    simhash, token_counts
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before."""
+    found = repeats.remove_repeats(read_documents(spark, folder))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where documents hold personal data, plain or disguised."""
     return personal_data.find_personal_data(read_documents(spark, folder))
 
 
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, and where."""
+    found = contamination.overlaps(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"),
+                                   ["doc_id"])
+    return found.select("doc.doc_id", *[c for c in found.columns if c != "doc"])
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where documents hold secrets."""
+    return secret_scan.secret_digests(read_documents(spark, folder))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with nearly the same words."""
     return simhash.near_duplicates(read_documents(spark, folder))
