@@ -108,15 +108,21 @@ def _runs(doc: np.ndarray, place: np.ndarray, size: np.ndarray) -> tuple[np.ndar
     return doc[first], place[first], end[last] - place[first]
 
 
+def _earliest(key: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows that have a key and content first, in that order, and the rows that have them again.
+
+    Of rows that are equal in all four, as repeated documents give them, one counts.
+    """
+    order = np.lexsort((place, doc, content, key))
+    change = [np.r_[True, v[order][1:] != v[order][:-1]][:len(order)] for v in (key, content, doc, place)]
+    new = change[0] | change[1]
+    return order[new], order[~new & (change[2] | change[3])]
+
+
 def _repeated(table: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, ...]]:
     """The earliest of equal segments, sorted by anchor, and the parts that the others cover."""
-    order = np.lexsort(tuple(table[c] for c in ("place", "doc", "content", "key")))
-    table = {c: v[order] for c, v in table.items()}
-    later = np.r_[False, (table["key"][1:] == table["key"][:-1]) & (table["content"][1:] == table["content"][:-1])]
-    if not len(order):
-        later = later[:0]
-    return ({c: v[~later] for c, v in table.items()},
-            _runs(*(table[c][later] for c in ("doc", "place", "size"))))
+    first, later = _earliest(*(table[c] for c in ("key", "content", "doc", "place")))
+    return ({c: v[first] for c, v in table.items()}, _runs(*(table[c][later] for c in ("doc", "place", "size"))))
 
 
 def _frame(table: dict[str, np.ndarray], parts: tuple[np.ndarray, ...]) -> pd.DataFrame:
@@ -210,9 +216,7 @@ def repeated_parts(key: np.ndarray, doc: np.ndarray, place: np.ndarray, anchor_a
     piece, begin = np.broadcast_to(piece[:, None], begin.shape)[fits], begin[fits]
     offset = np.cumsum(sizes) - sizes
     hashes = Hashes(np.frombuffer(b"".join(pieces), np.uint8)).of(offset[piece] + begin, offset[piece] + begin + LENGTH)
-    order = np.lexsort((place[piece] + begin, doc[piece], hashes, key[piece]))
-    piece, begin, hashes = piece[order], begin[order], hashes[order]
-    again = np.r_[False, (hashes[1:] == hashes[:-1]) & (key[piece][1:] == key[piece][:-1])][:len(order)]
+    _, again = _earliest(key[piece], hashes, doc[piece], place[piece] + begin)
     piece, begin = piece[again], begin[again]
     return _runs(doc[piece], place[piece] + begin, np.full(len(piece), LENGTH))
 

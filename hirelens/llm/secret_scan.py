@@ -142,6 +142,7 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         s["out"], cut(s["at"], F.char_length(text))))).otherwise(text)
     new = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        new["n_chars"] = F.coalesce(F.char_length("masked").cast(docs.schema["n_chars"].dataType), F.col("doc.n_chars"))
-    return find_secrets(docs, docs.columns).select("doc", masked.alias("masked")).select(
+        length = F.char_length("masked").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.size(secrets) > 0, length).otherwise(F.col("doc.n_chars"))
+    return find_secrets(docs, docs.columns).select("doc", "secrets", masked.alias("masked")).select(
         *[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
