@@ -79,12 +79,16 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFram
                          fresh_dir(spark, "benchmark-hits"))
 
     texts = docs.select(F.struct(*keep).alias("doc"), "text", key.alias("key"))
-    beside = texts.join(shifts, F.col("key") == F.col("hit_key")).select(
-        "doc", "item_id", "first_word", "item", words(F.col("text")).alias("words"))
+    # Merged at any size, so that the work follows the input.
+    beside = texts.join(shifts.hint("merge"), F.col("key") == F.col("hit_key"))
     place = F.col("first_word")
-    same = F.filter("item", lambda w, i: F.when(place + i >= 0, w == F.get("words", place + i)))
-    counted = beside.select("doc", "item_id", "first_word", F.size(same).alias("n_matched"),
-                            F.size("item").alias("n_words"))
+
+    def matching(own: Column) -> Column:
+        return F.size(F.filter("item", lambda w, i: F.when(place + i >= 0, w == F.get(own, place + i))))
+
+    # Passing the words through a lambda splits the text once, not once for each word of the item.
+    matched = F.get(F.transform(F.array(words(F.col("text"))), matching), F.lit(0))
+    counted = beside.select("doc", "item_id", "first_word", matched.alias("n_matched"), F.size("item").alias("n_words"))
     return counted.withColumn("share", F.col("n_matched") / F.col("n_words")).where(F.col("share") >= MIN_SHARE)
 
 
