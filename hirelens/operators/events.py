@@ -46,21 +46,11 @@ def distinct_events(raw: DataFrame, settings: Settings, columns=EVENT_COLUMNS) -
     """Landed copies removed (rows equal in ``_id`` are copies), with ``is_deleted``.
 
     ``event_time`` is ``ats_creation_time`` when it parses, else ``Created_Date``.
-    Only a small share of ids repeat, so the repeated ids are found first
-    with an aggregate over the id alone.  When their counted number is
-    within the broadcast bound, rows with a unique id pass through without a
-    shuffle and only the repeated rows are de-duplicated; otherwise every
-    row goes through one hash ``distinct``.  Content is reduced to the
-    delete flag before anything moves.
+    One hash ``distinct`` over the log; Content is reduced to the delete flag
+    before anything moves.
     """
-    rows = raw.select(*columns, deleted_flag(settings).alias("is_deleted"))
-    repeated = rows.groupBy("_id").agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select("_id")
-    if repeated.count() <= settings.broadcast_max_rows:
-        ids = F.broadcast(repeated)
-        out = rows.join(ids, "_id", "left_anti").unionByName(rows.join(ids, "_id", "left_semi").distinct())
-    else:
-        out = rows.distinct()
-    return out.select(*columns, "is_deleted").withColumn("event_time", event_time())
+    rows = raw.select(*columns, deleted_flag(settings).alias("is_deleted")).distinct()
+    return rows.withColumn("event_time", event_time())
 
 
 def flag_event_duplicates(events: DataFrame) -> DataFrame:

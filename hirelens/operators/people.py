@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions import blank, flag_loose, nonblank, spread_key, trim_space, utc_ts
+from hirelens.operators.components import connected_components
 from hirelens.operators.keys import Order, mark_first, pick_first
 from hirelens.operators.lookups import Lookups
 
@@ -132,3 +133,20 @@ def flag_ai_candidates(candidates: DataFrame, raw_events: DataFrame, lookups: Lo
     return (candidates.select(F.col("_id").alias("candidate_id"))
                       .join(ai, F.col("candidate_id") == F.col("_ai_cand"), "left")
                       .select("candidate_id", F.coalesce("_ai", F.lit(False)).alias("is_candidate_createdby_ai")))
+
+
+def talent_identities(talent: DataFrame) -> DataFrame:
+    """The person behind each record: records that share a profile URL, profile id or main email, also through others.
+
+    Returns talent_id, person_id (the smallest talent_id of the person) and
+    records.  Each shared value links its records to the smallest of them.
+    """
+    keys = F.explode(F.array(*[F.struct(F.lit(c).alias("kind"), F.col(c).alias("value"))
+                               for c in ("linkedin_link", "LinkedinMainID", "main_email")]))
+    rows = talent.select("talent_id", keys.alias("k")).select("talent_id", "k.*").where(nonblank("value"))
+    smallest = rows.groupBy("kind", "value").agg(F.min("talent_id").alias("first"))
+    persons = connected_components(rows.join(smallest, ["kind", "value"]).select("talent_id", "first"))
+    out = talent.select("talent_id").join(persons, F.col("talent_id") == F.col("node"), "left").select(
+        "talent_id", F.coalesce("component", "talent_id").alias("person_id"))
+    counts = out.groupBy(F.col("person_id").alias("_p")).agg(F.count(F.lit(1)).alias("records"))
+    return out.join(counts, F.col("person_id") == F.col("_p")).select("talent_id", "person_id", "records")

@@ -610,7 +610,7 @@ def _half_up(n: str, d: str, places: int) -> str:
 
 
 _CONV = """SELECT count(date_contacted) AS n0, count(date_screen) AS n1, count(date_screen_actual) AS n2,
-  count(date_interview) AS n3, count(date_offer) AS n4, count(date_hired) AS n5 FROM active_c"""
+  count(date_interview) AS n3, count(date_offer) AS n4, count(date_hired) AS n5 FROM x_candidates"""
 STAGE_CONVERSION_SQL = _with(f"""
 , c AS ({_CONV}),
 steps AS (
@@ -623,6 +623,53 @@ steps AS (
 SELECT step, position, CAST(reached AS BIGINT) AS reached, {_half_up('reached * 100', 'previous', 1)} AS rate,
   {_half_up('reached', 'hires', 1)} AS per_hire
 FROM steps""")
+CONVERSION_TREND_SQL = _with(f"""
+, s AS (
+  SELECT strftime(m.date_created, '%Y-%m') AS month, r.stage_rank AS rk, m.*
+  FROM m_stage m JOIN cand_rank r ON r.candidate_id = m.candidate_id),
+p(position, step) AS (VALUES (1, 'Contacted'), (2, 'Screen Scheduled'), (3, 'Screen Completed'), (4, 'Interview'),
+  (5, 'Offer'), (6, 'Hired')),
+n AS (
+  SELECT month, position, step, count(*) AS everyone, count(CASE position
+    WHEN 1 THEN CASE WHEN date_contacted IS NOT NULL OR rk >= 1 THEN 1 END
+    WHEN 2 THEN CASE WHEN date_screen IS NOT NULL OR rk >= 2 THEN 1 END
+    WHEN 3 THEN CASE WHEN date_screen_actual IS NOT NULL OR rk >= 3 THEN 1 END
+    WHEN 4 THEN CASE WHEN date_interview IS NOT NULL OR rk >= 3 THEN 1 END
+    WHEN 5 THEN CASE WHEN date_offer IS NOT NULL OR rk >= 4 THEN 1 END
+    ELSE CASE WHEN date_hired IS NOT NULL OR rk >= 5 THEN 1 END END) AS reached
+  FROM s, p GROUP BY ALL),
+w AS (
+  SELECT *, coalesce(lag(reached) OVER (PARTITION BY month ORDER BY position), everyone) AS before,
+    last_value(reached) OVER (PARTITION BY month ORDER BY position
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS hired FROM n)
+SELECT month, position, step, reached::INTEGER AS reached, {_half_up('reached * 100', 'before', 1)} AS rate,
+  {_half_up('reached', 'hired', 1)} AS per_hire FROM w""")
+OUTREACH_PERFORMANCE_SQL = _with(f"""
+SELECT automation_flow_name AS flow, automation_step_name AS step, event_type,
+  automation_message_version_id AS version, count(*) AS sent, count(DISTINCT candidate_id) AS candidates,
+  count(CASE WHEN automation_is_message_read THEN 1 END) AS reads,
+  count(CASE WHEN automation_is_message_replied THEN 1 END) AS replies,
+  {_half_up('count(CASE WHEN automation_is_message_replied THEN 1 END) * 100', 'count(*)', 1)} AS reply_rate
+FROM m_event WHERE NOT is_event_duplicated
+  AND event_type IN ('Email Sent', 'Linkedin Sent Contact', 'Linkedin inMail sent', 'Message sent') GROUP BY 1, 2, 3, 4""")
+HIRING_MANAGER_DECISIONS_SQL = _with(f"""
+, d AS (
+  SELECT h._id AS manager_id, coalesce(h.Name, '-not available-') AS name,
+    CASE WHEN r.stage_rank >= 4 THEN 1
+      WHEN c.is_candidate_archived OR c.is_candidate_disqualified THEN
+        CASE WHEN r.stage_rank = 3 THEN 2 WHEN c.date_screen_actual IS NOT NULL THEN 3 ELSE 4 END
+      ELSE 5 END AS k
+  FROM x_candidates c JOIN cand_rank r ON r.candidate_id = c.candidate_id
+  LEFT JOIN job j ON j._id = c.job_id LEFT JOIN hiring_manager h ON h._id = j.HiringManager)
+SELECT manager_id, name, count(*)::INTEGER AS candidates, sum((k = 1)::INT)::INTEGER AS accepted,
+  sum((k = 2)::INT)::INTEGER AS rejected_met, sum((k = 3)::INT)::INTEGER AS rejected_unmet,
+  sum((k = 4)::INT)::INTEGER AS rejected_other, sum((k = 5)::INT)::INTEGER AS open,
+  {_half_up('sum((k = 1)::INT) * 100', 'sum((k <= 3)::INT)', 1)} AS acceptance_rate FROM d GROUP BY 1, 2""")
+MONTH_LABELS_SQL = _with("""
+SELECT DISTINCT month, strftime(strptime(month || '-01', '%Y-%m-%d'), '%b %y') AS label FROM (
+  SELECT period AS month FROM x_events_monthly
+  UNION ALL SELECT strftime(date_created, '%Y-%m') FROM x_candidates
+  UNION ALL SELECT strftime(date_hired, '%Y-%m') FROM active_c) WHERE month IS NOT NULL""")
 LOST_REASONS_SQL = _with("""
 SELECT reason_not_interested AS reason, CAST(count(*) AS BIGINT) AS lost,
   CAST(count(CASE WHEN is_candidate_disqualified THEN 1 END) AS BIGINT) AS disqualified,
@@ -726,6 +773,10 @@ STATEMENTS = {
     "merge_candidate_changes": MERGE_CANDIDATE_CHANGES_SQL,
     "build_models": BUILD_MODELS_SQL,
     "stage_conversion": STAGE_CONVERSION_SQL,
+    "conversion_trend": CONVERSION_TREND_SQL,
+    "outreach_performance": OUTREACH_PERFORMANCE_SQL,
+    "hiring_manager_decisions": HIRING_MANAGER_DECISIONS_SQL,
+    "month_labels": MONTH_LABELS_SQL,
     "lost_reasons": LOST_REASONS_SQL,
     "source_effectiveness": SOURCE_EFFECTIVENESS_SQL,
     "newest_talent": NEWEST_TALENT_SQL,

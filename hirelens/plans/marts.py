@@ -55,9 +55,10 @@ def mart_candidates(m: Models, since=None) -> DataFrame:
 
 def mart_jobs(m: Models) -> DataFrame:
     """Every job, test and archived included, with its client's name."""
-    clients = m.client.select(F.col("client_id").alias("_cl_id"), "client_name")
-    return (m.job.join(clients, F.col("client_id") == F.col("_cl_id"), "left")
-                 .select(*JOB_MART_COLUMNS))
+    def build():
+        clients = m.client.select(F.col("client_id").alias("_cl_id"), "client_name")
+        return m.job.join(clients, F.col("client_id") == F.col("_cl_id"), "left").select(*JOB_MART_COLUMNS)
+    return m._keep("mart_jobs", build)
 
 
 def mart_recent_jobs(m: Models, created_since=None, active_since=None, per_job: bool = False) -> DataFrame:

@@ -8,7 +8,6 @@ marts and reports.
 
 from __future__ import annotations
 
-import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,8 @@ from hirelens.operators import events as ev_ops
 from hirelens.operators import people, stages
 from hirelens.operators.keys import latest_by_key
 from hirelens.operators.lookups import Lookups
-from hirelens.session import materialize, run_dir
-from hirelens.sources.tables import RawTables
+from hirelens.session import fresh_dir, materialize
+from hirelens.sources.tables import RawTables, read_mart
 
 MODEL_TABLES = (
     ("final_job", "job"), ("final_user", "user"), ("final_client", "client"),
@@ -33,6 +32,11 @@ MODEL_TABLES = (
 )
 
 
+# What reports read of the published marts, by the names the models have here.
+PUBLISHED = {"mart_candidates": "candidates", "mart_jobs": "jobs", "events_monthly": "events_monthly",
+             "screen": "screens", "user": "users", "job_goal": "job_goals"}
+
+
 def _s(v):
     return F.lit(None).cast(v)
 
@@ -51,10 +55,17 @@ class Models:
         self.spark = spark
         self.raw = raw
         self.settings = settings
-        key = hashlib.sha1((raw.folder or str(id(raw))).encode()).hexdigest()[:16]
-        self.store = store or run_dir(spark, "models", key)
+        # A folder of its own for each build: files in use are never written over.
+        self.store = store or fresh_dir(spark, "models")
         self._built: dict[str, DataFrame] = {}
 
+    @classmethod
+    def published(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> "Models":
+        """The published marts under ``folder``, for reports that then read no raw table."""
+        m = cls(spark, None, settings, store=folder)
+        m._built = {name: read_mart(spark, folder, mart, view=False) for name, mart in PUBLISHED.items()}
+        return m
+
     def _keep(self, name: str, build) -> DataFrame:
         if name not in self._built:
             self._built[name] = materialize(build(), f"{self.store}/{name}")
@@ -73,12 +84,16 @@ class Models:
     def talent_snapshot(self) -> DataFrame:
         return self._keep("talent_snapshot", lambda: latest_by_key(self.raw["talent"]))
 
+    @property
+    def distinct_events(self) -> DataFrame:
+        """The event log without repeated rows, written once: the log itself is read only here."""
+        cols = ev_ops.EVENT_COLUMNS + ("new_role", "new_sub_role")
+        return self._keep("distinct_events", lambda: ev_ops.distinct_events(self.raw["hiring_event"], self.settings, cols))
+
     @property
     def raw_events(self) -> DataFrame:
         """Distinct raw events, deleted ones included, with duplicate flag."""
-        cols = ev_ops.EVENT_COLUMNS + ("new_role", "new_sub_role")
-        return self._keep("raw_events", lambda: ev_ops.flag_event_duplicates(
-            ev_ops.distinct_events(self.raw["hiring_event"], self.settings, cols)))
+        return self._keep("raw_events", lambda: ev_ops.flag_event_duplicates(self.distinct_events))
 
     # ---- models --------------------------------------------------------
     @property

@@ -19,12 +19,12 @@ from hirelens.operators import incremental, people, stages
 from hirelens.operators.keys import latest_by_key
 from hirelens.plans import marts, publish, refresh, reports
 from hirelens.plans.models import MODEL_TABLES, Models
-from hirelens.session import fresh_dir, run_dir
+from hirelens.session import fresh_dir, lasting_dir, materialize, run_dir
 from hirelens.sources import sinks
 from hirelens.sources.schemas import raw_schema
-from hirelens.sources.tables import RawTables
+from hirelens.sources.tables import RawTables, folder_state
 
-_MODELS: dict[tuple, Models] = {}
+_MODELS: dict[tuple, tuple[tuple, Models]] = {}
 
 
 def folder_key(folder: str) -> str:
@@ -33,15 +33,16 @@ def folder_key(folder: str) -> str:
 
 
 def models_for(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> Models:
-    """The shared ``Models`` of ``folder`` in this Spark application."""
+    """The shared ``Models`` of ``folder`` in this Spark application, built anew when its files have changed."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), settings)
-    if key not in _MODELS:
-        _MODELS[key] = Models(spark, RawTables(spark, folder), settings)
-    return _MODELS[key]
+    state = folder_state(spark, folder)
+    if key not in _MODELS or _MODELS[key][0] != state:
+        _MODELS[key] = state, Models(spark, RawTables(spark, folder), settings)
+    return _MODELS[key][1]
 
 
 def forget(folder: str) -> None:
-    """Drop the shared models of ``folder`` (after its files changed)."""
+    """Drop the shared models of ``folder``."""
     for key in [k for k in _MODELS if k[1] == folder.rstrip("/")]:
         del _MODELS[key]
 
@@ -78,15 +79,20 @@ def merge_candidate_changes(spark: SparkSession, folder: str, cut=None, end=None
     return sinks.publish_version(merged, root, f"upto-{end}")
 
 
-def changed_since(spark: SparkSession, folder: str, mark: str = "2026-06-01T00:00:00Z") -> DataFrame:
-    """Candidate rows modified after ``mark`` and the next mark, stored after the write."""
-    raw = RawTables(spark, folder)["candidate"]
-    changes = incremental.changed_since(raw, mark)
-    root = fresh_dir(spark, "candidate_changes")
-    changes.write.parquet(f"{root}/rows")
-    written = spark.read.parquet(f"{root}/rows")
-    written.select("next_mark").limit(1).withColumn("table", F.lit("candidate")).write.json(
-        f"{root}/mark")
+FIRST_MARK = "2026-06-01T00:00:00Z"
+
+
+def changed_since(spark: SparkSession, folder: str, mark: str | None = FIRST_MARK) -> DataFrame:
+    """Candidate rows modified after ``mark`` and the next mark, which is stored after the write.
+
+    With ``mark`` None the extract goes on from the mark stored last for this
+    folder, also by another application.
+    """
+    marks = lasting_dir(spark, "marks", folder_key(folder), "candidate")
+    mark = mark or incremental.stored_mark(spark, marks) or FIRST_MARK
+    changes = incremental.changed_since(RawTables(spark, folder)["candidate"], mark)
+    written = materialize(changes, fresh_dir(spark, "candidate_changes"))
+    incremental.store_mark(written, mark, marks)
     return written
 
 
@@ -112,15 +118,18 @@ def scope_extract(spark: SparkSession, folder: str, floor: str | None = None) ->
     """Rows each source table keeps under the full-extract filters."""
     m = models_for(spark, folder)
     raw = m.raw
+    floor = floor or m.settings.extract_floor
+    # Rows with one id are copies, so the old ones can go before the ids are compared.
+    events = raw["hiring_event"].select("_id", "Created_Date").where(utc_ts("Created_Date") > utc_ts(F.lit(floor)))
     return incremental.scope_counts({
         "candidate": (m.candidate_snapshot, "modified"),
         "talent": (m.talent_snapshot, "modified"),
         "screen_note": (raw["screen_note"], "modified"),
-        "hiring_event": (raw["hiring_event"].select("_id", "Created_Date").dropDuplicates(["_id"]), "created"),
+        "hiring_event": (events.dropDuplicates(["_id"]), "created"),
         "talent_email": (raw["talent_email"], "created"),
         "outreach_message": (raw["outreach_message"], "created"),
         "company": (raw["company"], "client"),
-    }, floor or m.settings.extract_floor)
+    }, floor)
 
 
 def events_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,13 +138,16 @@ def events_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.land_by_month(raw, fresh_dir(spark, "events_by_month"))
 
 
+#: The last year whose months are taken as landed unless told otherwise.
+LANDED_THROUGH = 2025
+
+
 def backfill_months(spark: SparkSession, folder: str, start: str = "2025-01", as_of=None,
                     done: list[str] | None = None) -> DataFrame:
     """Monthly event windows still to load and their event counts; lands each planned month."""
     as_of = marts._date(as_of) or DEFAULT_SETTINGS.as_of
     if done is None:
-        done = [f"2025-{i:02d}" for i in range(1, 13)] if start <= "2025-01" else []
-        done = [d for d in done if d >= start]
+        done = [f"{year}-{month:02d}" for year in range(int(start[:4]), LANDED_THROUGH + 1) for month in range(1, 13)]
     windows = incremental.month_windows(spark, start, as_of, done)
     # A half-open calendar-month window holds exactly the times whose UTC month is that month,
     # so the window test is an equi-join on the month against the (calendar-bounded) plan.
@@ -344,9 +356,10 @@ def mart_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return marts.mart_jobs(models_for(spark, folder))
 
 
-def mart_recent_jobs(spark: SparkSession, folder: str, per_job: bool = False) -> DataFrame:
+def mart_recent_jobs(spark: SparkSession, folder: str, per_job: bool = False, created_since=None,
+                     active_since=None) -> DataFrame:
     """Recent jobs mart: non-test jobs created since 2024 or with activity since 2025."""
-    return marts.mart_recent_jobs(models_for(spark, folder), per_job=per_job)
+    return marts.mart_recent_jobs(models_for(spark, folder), created_since, active_since, per_job)
 
 
 def mart_events_detail(spark: SparkSession, folder: str, since="default") -> DataFrame:
@@ -503,10 +516,11 @@ def publish_parquet_marts(spark: SparkSession, folder: str, out_dir: str | None
     return publish.publish_parquet(m, out_dir or fresh_dir(spark, "parquet_marts"))
 
 
-def publish_json_marts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def publish_json_marts(spark: SparkSession, folder: str, out_dir: str | None = None, floor=None,
+                       as_of=None) -> DataFrame:
     """Publish the JSON bundle datasets and summary; (mart, rows) read back from the files."""
     m = models_for(spark, folder)
-    return publish.publish_json(m, out_dir or fresh_dir(spark, "json_marts"))
+    return publish.publish_json(m, out_dir or fresh_dir(spark, "json_marts"), marts._date(floor), marts._date(as_of))
 
 
 def daily_refresh(spark: SparkSession, folder: str, state_dir: str | None = None,
@@ -518,7 +532,7 @@ def daily_refresh(spark: SparkSession, folder: str, state_dir: str | None = None
     Parquet and JSON outputs.  Returns (output, mart, rows) for everything
     published.
     """
-    state_dir = state_dir or run_dir(spark, "refresh", folder_key(folder))
+    state_dir = state_dir or lasting_dir(spark, "refresh", folder_key(folder))
     out_dir = out_dir or fresh_dir(spark, "refresh_out")
     return refresh.run(spark, RawTables(spark, folder), state_dir, out_dir)
 
@@ -526,7 +540,7 @@ def daily_refresh(spark: SparkSession, folder: str, state_dir: str | None = None
 # ---------------------------------------------------------------- planned funnel analytics
 def stage_conversion(spark: SparkSession, folder: str, client=None, recruiter=None, period="all",
                      as_of=None) -> DataFrame:
-    """Active candidates reaching each funnel step, step-to-step rates and candidates per hire."""
+    """Candidates reaching each funnel step, step-to-step rates and candidates per hire."""
     return reports.stage_conversion(models_for(spark, folder), client, recruiter, period, as_of)
 
 
@@ -548,3 +562,40 @@ def recent_jobs_per_job(spark: SparkSession, folder: str) -> DataFrame:
 def client_fill_rate_goals_once(spark: SparkSession, folder: str) -> DataFrame:
     """Client fill rate with each hiring goal counted once, not once per hire on its job."""
     return reports.client_fill_rate(models_for(spark, folder), count_goals_once=True)
+
+
+def conversion_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates reaching each funnel step per month of application, with step rates and people per hire."""
+    return reports.conversion_trend(models_for(spark, folder))
+
+
+def outreach_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which outreach earns replies: messages sent, read and answered per flow, step and version."""
+    return reports.outreach_performance(models_for(spark, folder))
+
+
+def hiring_manager_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each hiring manager decided about the candidates for their jobs."""
+    return reports.hiring_manager_decisions(models_for(spark, folder))
+
+
+def talent_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each talent record, linked by profile URL, profile id or main email."""
+    return people.talent_identities(models_for(spark, folder).talent)
+
+
+def month_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Short labels of the months in the period picker and the hire charts."""
+    return reports.month_labels(models_for(spark, folder))
+
+
+def overview_from_marts(spark: SparkSession, folder: str, client=None, recruiter=None, period="all", as_of=None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Publish the marts and answer the overview page from the published files alone.
+
+    A later session gets the same figures from ``out_dir`` with
+    ``reports.overview(Models.published(spark, out_dir))``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "parquet_marts")
+    publish_parquet_marts(spark, folder, out_dir)
+    return reports.overview(Models.published(spark, out_dir), client, recruiter, period, as_of)

@@ -9,11 +9,14 @@ archived nor disqualified; an "open" job is not archived and not a test.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions import day_diff, half_up_ratio, month_label, round_half_even
+from hirelens.operators import stages
+from hirelens.operators.events import SENT_RULES
 from hirelens.operators.lookups import broadcast_if_small
 from hirelens.plans import marts
 from hirelens.plans.models import Models
@@ -48,7 +51,7 @@ def period_range(period: str, as_of: dt.date, custom_from=None, custom_to=None):
         if custom_from is None and custom_to is None:
             return None
         return (marts._date(custom_from), marts._date(custom_to))
-    if len(period) == 7 and period[4] == "-" and period[:4].isdigit() and period[5:].isdigit():
+    if re.fullmatch(r"(?!0000)[0-9]{4}-(0[1-9]|1[0-2])", period):
         start = dt.date(int(period[:4]), int(period[5:]), 1)
         nxt = dt.date(start.year + (start.month == 12), start.month % 12 + 1, 1)
         return start, nxt - dt.timedelta(days=1)
@@ -319,9 +322,9 @@ def client_goals(m: Models, count_goals_once: bool = False) -> DataFrame:
     goals = goals.join(hires_per_job, F.col("job_id") == F.col("_h_job"), "left")
     weight = F.lit(1) if count_goals_once else F.greatest(F.coalesce("_job_hires", F.lit(0)), F.lit(1))
     total = goals.groupBy("client_id").agg(F.sum(F.col("goal_number").cast("long") * weight).alias("total_goal"))
-    goal_jobs = goals.select(F.col("job_id").alias("_gj"), F.col("client_id").alias("_gc")).distinct()
-    filled = (goal_jobs.join(hired, F.col("_gj") == F.col("_h_job"))
-                       .groupBy("_gc").agg(F.countDistinct("_h_id").alias("filled")))
+    # A candidate applies to one job, so the hires of a client's jobs add up.
+    filled = (goals.select("job_id", F.col("client_id").alias("_gc"), "_job_hires").distinct()
+                   .groupBy("_gc").agg(F.sum("_job_hires").alias("filled")))
     return (total.join(filled, F.col("client_id").eqNullSafe(F.col("_gc")), "left")
                  .select("client_id", F.col("total_goal").cast("long").alias("total_goal"),
                          F.coalesce("filled", F.lit(0)).cast("int").alias("filled")))
@@ -398,7 +401,7 @@ CONVERSION_STEPS = (
 
 
 def stage_conversion(m: Models, client=None, recruiter=None, period="all", as_of=None) -> DataFrame:
-    """How far active candidates got: per funnel step, how many reached it.
+    """How far candidates got: per funnel step, how many reached it, those turned down later included.
 
     ``reached`` counts candidates with the step's date (dates are backfilled,
     so reaching a step implies the earlier ones); ``rate`` is reached as a
@@ -406,7 +409,8 @@ def stage_conversion(m: Models, client=None, recruiter=None, period="all", as_of
     reached the step for each hire, to one place (the new-role estimate).
     Filters as in the funnel.  One aggregate pass, then six rows.
     """
-    c = _candidates_with_jobs(m, client, recruiter, period, as_of)
+    c = filter_scope(filter_period(marts.mart_candidates(m), period, as_of or m.settings.as_of), marts.mart_jobs(m),
+                     client, recruiter, m.settings.broadcast_max_rows)
     counts = c.agg(*[F.count(col).cast("long").alias(f"_n{i}") for i, (_, col) in enumerate(CONVERSION_STEPS)])
     parts = ", ".join(
         f"'{name}', {i + 1}, _n{i}, {('_n' + str(i - 1)) if i else 'CAST(NULL AS BIGINT)'}"
@@ -438,3 +442,89 @@ def source_effectiveness(m: Models) -> DataFrame:
         F.count("date_screen").cast("long").alias("screened"),
         F.count(F.when(F.col("stage_current_type") == "Hired", 1)).cast("long").alias("hired"))
     return out.withColumn("hire_rate", half_up_ratio(F.col("hired") * 100, "candidates", 1))
+
+
+TREND_STEPS = (
+    ("Contacted", "date_contacted", 1), ("Screen Scheduled", "date_screen", 2),
+    ("Screen Completed", "date_screen_actual", 3), ("Interview", "date_interview", 3), ("Offer", "date_offer", 4),
+    ("Hired", "date_hired", 5),
+)
+
+
+def conversion_trend(m: Models) -> DataFrame:
+    """Per month of application: candidates reaching each funnel step, step rates and people per hire.
+
+    A step is reached by its date or by the current stage's rank.  One
+    aggregate by month, then six rows for each.
+    """
+    rank = stages.stage_rank()
+    counts = m.candidate_stage.groupBy(month_label("date_created").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n0"),
+        *[F.count(F.when(F.col(day).isNotNull() | (rank >= least), 1)).alias(f"_n{i}")
+          for i, (_, day, least) in enumerate(TREND_STEPS, 1)])
+    steps = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(name).alias("step"), F.col(f"_n{i}").cast("int").alias("reached"),
+                 F.col(f"_n{i - 1}").alias("before"), F.col(f"_n{len(TREND_STEPS)}").alias("hired"))
+        for i, (name, _, _) in enumerate(TREND_STEPS, 1)]))
+    return counts.select("month", steps.alias("s")).select("month", "s.*").select(
+        "month", "position", "step", "reached", half_up_ratio(100 * F.col("reached"), "before", 1).alias("rate"),
+        half_up_ratio("reached", "hired", 1).alias("per_hire"))
+
+
+def outreach_performance(m: Models) -> DataFrame:
+    """Messages sent, read and replied to per automation flow, step, kind and message version."""
+    sent = m.event.where(~F.col("is_event_duplicated") & F.col("event_type").isin(*SENT_RULES))
+    out = sent.groupBy(F.col("automation_flow_name").alias("flow"), F.col("automation_step_name").alias("step"),
+                       "event_type", F.col("automation_message_version_id").alias("version")).agg(
+        F.count(F.lit(1)).alias("sent"), F.countDistinct("candidate_id").alias("candidates"),
+        F.count(F.when(F.col("automation_is_message_read"), 1)).alias("reads"),
+        F.count(F.when(F.col("automation_is_message_replied"), 1)).alias("replies"))
+    return out.withColumn("reply_rate", half_up_ratio(100 * F.col("replies"), "sent", 1))
+
+
+DECISIONS = ("accepted", "rejected_met", "rejected_unmet", "rejected_other", "open")
+
+
+def hiring_manager_decisions(m: Models) -> DataFrame:
+    """Per hiring manager: candidates by what was decided about them, and the acceptance rate."""
+    jobs = m.raw["job"].select(F.col("_id").alias("_j"), F.col("HiringManager").alias("_hm"))
+    managers = m.raw["hiring_manager"].select(F.col("_id").alias("manager_id"), F.col("Name").alias("_name"))
+    of_job = jobs.join(managers, F.col("_hm") == F.col("manager_id")).select("_j", "manager_id", "_name")
+    rank = stages.stage_rank()
+    turned_down = (F.coalesce("is_candidate_archived", F.lit(False))
+                   | F.coalesce("is_candidate_disqualified", F.lit(False)))
+    decision = (F.when(rank >= 4, "accepted").when(turned_down & (rank == 3), "rejected_met")
+                .when(turned_down & F.col("date_screen_actual").isNotNull(), "rejected_unmet")
+                .when(turned_down, "rejected_other").otherwise("open"))
+    counts = (marts.mart_candidates(m).join(of_job, F.col("job_id") == F.col("_j"), "left")
+              .groupBy("manager_id", F.coalesce("_name", F.lit("-not available-")).alias("name"))
+              .agg(F.count(F.lit(1)).cast("int").alias("candidates"),
+                   *[F.count(F.when(decision == d, 1)).cast("int").alias(d) for d in DECISIONS]))
+    decided = F.col("accepted") + F.col("rejected_met") + F.col("rejected_unmet")
+    return counts.withColumn("acceptance_rate", half_up_ratio(100 * F.col("accepted"), decided, 1))
+
+
+def month_labels(m: Models) -> DataFrame:
+    """The short label, such as 'Jan 25', of every month in the period picker and the hire charts."""
+    months = month_options(m).union(hiring_trend(m).select("month")).where(F.col("month").isNotNull()).distinct()
+    names = F.array(*[F.lit(n) for n in "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()])
+    number = F.substring("month", -2, 2).cast("int")
+    year = F.substring(F.substring_index("month", "-", 1), -2, 2)
+    return months.select("month", F.concat(F.get(names, number - 1), F.lit(" "), year).alias("label"))
+
+
+def overview(m: Models, client=None, recruiter=None, period="all", as_of=None) -> DataFrame:
+    """All figures of the overview page as rows of (report, item, detail, value)."""
+    def rows(report: str, df: DataFrame, item, value, detail=F.lit(None)) -> DataFrame:
+        return df.select(F.lit(report).alias("report"), item.cast("string").alias("item"),
+                         detail.cast("string").alias("detail"), value.cast("long").alias("value"))
+
+    kpis = overview_kpis(m, client, recruiter, period, as_of)
+    figures = F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in kpis.columns]))
+    mean = avg_time_to_hire(m, client, recruiter)
+    return (rows("overview_kpis", kpis.select(figures.alias("f")), F.col("f.item"), F.col("f.value"))
+            .unionByName(rows("avg_time_to_hire", mean, F.lit("avg_tth"), F.col("avg_tth")))
+            .unionByName(rows("funnel", funnel(m, client, recruiter, period, as_of), F.col("name"), F.col("value")))
+            .unionByName(rows("hiring_trend", hiring_trend(m), F.col("month"), F.col("hires")))
+            .unionByName(rows("recruiter_activity", recruiter_activity(m), F.col("name"), F.col("events"),
+                              F.col("event_type"))))

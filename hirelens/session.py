@@ -33,6 +33,11 @@ def run_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "hirelens", app, *parts])
 
 
+def lasting_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder under the shared folder that later applications find again."""
+    return "/".join([shared_dir(spark), "hirelens", "lasting", *parts])
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder of this application for one sink run."""
     return run_dir(spark, "out", f"{name}-{uuid.uuid4().hex[:12]}")

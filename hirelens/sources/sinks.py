@@ -23,8 +23,8 @@ def write_parquet(df: DataFrame, path: str, sort_desc: str | None = None, partit
     """Publish ``df`` as zstd Parquet, optionally sorted newest first by ``sort_desc``.
 
     Sorting uses a range repartition so each file holds one slice of the
-    order and files together read back in order; no single task sorts
-    everything.  Files are cut at ``max_records_per_file`` rows so a large
+    order and files together read back in order; the first column is a
+    second range key, so a busy day is cut across tasks.  Files are cut at ``max_records_per_file`` rows so a large
     slice still gives files of a servable size.  An existing dataset at
     ``path`` is an error unless ``mode`` says otherwise.
     """
@@ -32,7 +32,7 @@ def write_parquet(df: DataFrame, path: str, sort_desc: str | None = None, partit
     if sort_desc is not None:
         n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
         order = F.col(sort_desc).desc_nulls_last()
-        out = df.repartitionByRange(n, order).sortWithinPartitions(order)
+        out = df.repartitionByRange(n, order, F.col(df.columns[0])).sortWithinPartitions(order, F.col(df.columns[0]))
     (out.write.mode(mode).option("compression", "zstd").option("maxRecordsPerFile", max_records_per_file)
         .parquet(path))
 

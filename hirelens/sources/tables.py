@@ -1,8 +1,8 @@
 """Loading raw tables from a folder of Parquet exports.
 
-``<folder>/<table>.parquet`` holds each raw table.  A missing optional table
-(goals, screen notes, messages) reads as an empty DataFrame of the declared
-schema instead of failing later in a join.
+``<folder>/<table>.parquet`` holds each raw table.  Goals, screen notes and
+messages may be missing and then read as empty tables; any other missing
+table is an error, so a failed export never publishes empty datasets.
 """
 
 from __future__ import annotations
@@ -14,17 +14,20 @@ from pyspark.errors import AnalysisException
 from hirelens.sources.schemas import FLAG_COLUMNS, raw_schema
 
 
+OPTIONAL_TABLES = frozenset({"job_goal", "screen_note", "outreach_message"})
+
+
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Read one raw table with its declared schema (empty if the table is absent)."""
+    """Read one raw table with its declared schema; an absent optional table is empty."""
     schema = raw_schema(table)
     try:
         return spark.read.schema(schema).parquet(table_path(folder, table))
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if table in OPTIONAL_TABLES and exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)
         raise
 
@@ -39,6 +42,15 @@ def _listing(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
     return [(st.getPath().getName(), st.isDirectory()) for st in fs.listStatus(hpath)]
 
 
+def folder_state(spark: SparkSession, folder: str) -> tuple:
+    """Name, time and size of the entries of a folder: changes when a table is landed again."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return tuple(sorted((e.getPath().getName(), e.getModificationTime(), e.getLen()) for e in entries))
+
+
 def load_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Load one raw table from the best source landed in ``folder``.
 
@@ -46,7 +58,7 @@ def load_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     or ``.csv.gz``); monthly shards in ``<table>_shards/`` (one sub-folder per
     month, columns may drift); a JSON file ``<table>.json`` (an array of
     records); Parquet ``<table>.parquet``.  Every source is read with the
-    declared schema; a table with no source is empty.
+    declared schema; an optional table with no source is empty.
     """
     from hirelens.sources import scans
 

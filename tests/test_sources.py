@@ -177,4 +177,4 @@ def test_load_raw_picks_the_best_source(spark, scratch):
         f.write('[{"_id": "c1", "archived": true, "disqualified": false}]')
     c = load_raw(spark, scratch, "candidate").collect()[0]
     assert (c["archived"], c["disqualified"]) == ("True", "False")
-    assert load_raw(spark, scratch, "company").count() == 0
+    assert load_raw(spark, scratch, "job_goal").count() == 0
