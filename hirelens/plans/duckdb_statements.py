@@ -483,6 +483,16 @@ GROUP BY cl.client_id, cl.client_name
 HAVING count(DISTINCT CASE WHEN NOT j.is_job_archived THEN j.job_id END) > 0
     OR count(DISTINCT c.candidate_id) > 0"""
 CLIENT_DELIVERY_SQL = _with(_DELIVERY)
+CLIENT_HIRING_VELOCITY_SQL = _with(f"""
+, h AS (
+  SELECT j.client_id, j.job_id, c.date_hired - j.date_created AS days
+  FROM active_c c JOIN x_jobs j ON j.job_id = c.job_id
+  WHERE c.stage_current_type = 'Hired' AND (j.test IS NULL OR NOT j.test))
+SELECT d.*, CAST((SELECT count(DISTINCT job_id) FROM h WHERE h.client_id = d.client_id) AS INTEGER) AS filled_jobs,
+  CAST((SELECT round_even(avg(days), 0) FROM h WHERE h.client_id = d.client_id) AS INTEGER) AS avg_days_to_fill,
+  CASE WHEN open_roles > 0 THEN ((200 * pipeline_candidates + open_roles) // (2 * open_roles)) / 100.0 END
+    AS candidates_per_role
+FROM ({_DELIVERY}) d""")
 TOP_CLIENTS_SQL = _with(f"SELECT * FROM ({_DELIVERY}) WHERE hires >= 1 ORDER BY hires DESC, name, client_id LIMIT 10")
 _GOALS = """
 SELECT j.client_id, sum(g.goal_number)::BIGINT AS total_goal,
@@ -756,6 +766,7 @@ STATEMENTS = {
     "recruiter_performance": RECRUITER_PERFORMANCE_SQL,
     "top_recruiters": TOP_RECRUITERS_SQL,
     "client_delivery": CLIENT_DELIVERY_SQL,
+    "client_hiring_velocity": CLIENT_HIRING_VELOCITY_SQL,
     "top_clients": TOP_CLIENTS_SQL,
     "client_goals": CLIENT_GOALS_SQL,
     "client_fill_rate": CLIENT_FILL_RATE_SQL,

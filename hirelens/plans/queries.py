@@ -17,11 +17,11 @@ from hirelens.functions import month_label, utc_day, utc_ts
 from hirelens.operators import events as ev_ops
 from hirelens.operators import incremental, people, stages
 from hirelens.operators.keys import latest_by_key
-from hirelens.plans import marts, publish, refresh, reports
+from hirelens.plans import comparison, marts, publish, refresh, reports
 from hirelens.plans.models import MODEL_TABLES, Models
 from hirelens.session import fresh_dir, lasting_dir, materialize, run_dir
 from hirelens.sources import sinks
-from hirelens.sources.schemas import raw_schema
+from hirelens.sources.schemas import RAW_TABLES, raw_schema
 from hirelens.sources.tables import RawTables, folder_state
 
 _MODELS: dict[tuple, tuple[tuple, Models]] = {}
@@ -470,6 +470,11 @@ def client_delivery(spark: SparkSession, folder: str, client=None, recruiter=Non
     return reports.client_delivery(models_for(spark, folder), client, recruiter)
 
 
+def client_hiring_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client: mean days from opening a job to each hire, jobs filled, candidates per open role."""
+    return reports.client_hiring_velocity(models_for(spark, folder))
+
+
 def client_goals(spark: SparkSession, folder: str, count_goals_once: bool = False) -> DataFrame:
     """Per client: summed hiring goals and hires on jobs that have goals."""
     return reports.client_goals(models_for(spark, folder), count_goals_once)
@@ -527,14 +532,27 @@ def daily_refresh(spark: SparkSession, folder: str, state_dir: str | None = None
                   out_dir: str | None = None) -> DataFrame:
     """The scheduled run over one export folder.
 
-    Merges candidate and talent rows landed since the last run into their
-    snapshots, rebuilds the models and marts from them, and publishes the
+    Merges candidate, talent and event rows landed since the last run into
+    their snapshots, rebuilds the models and marts from them, and publishes the
     Parquet and JSON outputs.  Returns (output, mart, rows) for everything
     published.
     """
     state_dir = state_dir or lasting_dir(spark, "refresh", folder_key(folder))
     out_dir = out_dir or fresh_dir(spark, "refresh_out")
-    return refresh.run(spark, RawTables(spark, folder), state_dir, out_dir)
+    return refresh.run(spark, RawTables(spark, folder), state_dir, out_dir)[1]
+
+
+# The last landing batch that the earlier of two compared runs sees.
+COMPARED_BATCH = 2745
+
+
+def compare_mart_runs(spark: SparkSession, folder: str, cut: int = COMPARED_BATCH,
+                      out_dir: str | None = None) -> DataFrame:
+    """Per mart, the rows that changed between a run on what had landed by batch ``cut`` and one on everything."""
+    raw = RawTables(spark, folder)
+    frames = {t: raw[t].where(F.col("batch_id") <= cut) if t in refresh.LANDED_TABLES else raw[t] for t in RAW_TABLES}
+    earlier = Models(spark, RawTables.from_frames(spark, frames))
+    return comparison.compare_marts(earlier, models_for(spark, folder), out_dir or fresh_dir(spark, "mart_changes"))
 
 
 # ---------------------------------------------------------------- planned funnel analytics

@@ -308,6 +308,28 @@ def client_delivery(m: Models, client=None, recruiter=None) -> DataFrame:
     return out.where((F.col("open_roles") > 0) | (F.col("pipeline_candidates") > 0) | (F.col("hires") > 0))
 
 
+def client_hiring_velocity(m: Models) -> DataFrame:
+    """Client delivery with jobs filled, mean days from a job's opening to each hire, and candidates per open role.
+
+    Hires on archived jobs count, those on test jobs do not.  A hire without
+    one of the two days is left out of the mean.
+    """
+    # Hire days are summed per job first, so a busy job is one row in the join.
+    per_job = (marts.mart_candidates(m).where(_active() & (F.col("stage_current_type") == "Hired"))
+               .groupBy(F.col("job_id").alias("_h_job"))
+               .agg(F.count("date_hired").alias("_dated"), F.sum(F.unix_date("date_hired")).alias("_hire_days")))
+    jobs = marts.mart_jobs(m).where(F.col("test").isNull() | ~F.col("test"))
+    opened = F.unix_date("date_created")
+    per_client = (jobs.join(per_job, F.col("job_id") == F.col("_h_job")).groupBy(F.col("client_id").alias("_v_client")).agg(
+        F.count(F.lit(1)).alias("_filled"), F.sum(F.col("_hire_days") - F.col("_dated") * opened).alias("_days"),
+        F.sum(F.when(opened.isNotNull(), F.col("_dated"))).alias("_n")))
+    mean = F.when(F.col("_n") > 0, round_half_even(F.col("_days") / F.col("_n")))
+    return client_delivery(m).join(per_client, F.col("client_id") == F.col("_v_client"), "left").select(
+        "client_id", "name", "open_roles", "pipeline_candidates", "hires",
+        F.coalesce("_filled", F.lit(0)).cast("int").alias("filled_jobs"), mean.cast("int").alias("avg_days_to_fill"),
+        half_up_ratio("pipeline_candidates", "open_roles", 2).cast("double").alias("candidates_per_role"))
+
+
 def client_goals(m: Models, count_goals_once: bool = False) -> DataFrame:
     """Per client: summed goals and distinct hires on jobs that have a goal.
 

@@ -7,10 +7,15 @@ table is an error, so a failed export never publishes empty datasets.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
+from hirelens.session import fresh_dir, materialize
+from hirelens.sources import scans
 from hirelens.sources.schemas import FLAG_COLUMNS, raw_schema
 
 
@@ -51,35 +56,64 @@ def folder_state(spark: SparkSession, folder: str) -> tuple:
     return tuple(sorted((e.getPath().getName(), e.getModificationTime(), e.getLen()) for e in entries))
 
 
-def load_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+@dataclass(frozen=True)
+class Loaded:
+    """A raw table, where it came from ('csv', 'months', 'json', 'parquet' or 'none'), and what could not be read."""
+    table: DataFrame
+    source: str
+    unreadable: tuple[str, ...] = ()
+    bad_lines: int = 0
+
+
+def load_export(spark: SparkSession, folder: str, table: str) -> Loaded:
     """Load one raw table from the best source landed in ``folder``.
 
     In order: a CSV export named after the table (any letter case, ``.csv``
-    or ``.csv.gz``); monthly shards in ``<table>_shards/`` (one sub-folder per
-    month, columns may drift); a JSON file ``<table>.json`` (an array of
-    records); Parquet ``<table>.parquet``.  Every source is read with the
-    declared schema; an optional table with no source is empty.
+    or ``.csv.gz``); monthly files, as JSON arrays in ``<table>_months/`` or as
+    Parquet in ``<table>_shards/`` (one sub-folder per month, columns may
+    drift); JSON arrays in ``<table>.json``; Parquet ``<table>.parquet``.  A
+    source with nothing readable gives way to the next; sources are never
+    mixed.  Every source is read with the declared schema.  An optional table
+    with no source is empty, any other one is an error.
     """
-    from hirelens.sources import scans
-
     folder = folder.rstrip("/")
-    schema = raw_schema(table)
-    entries = _listing(spark, folder)
-    names = {name.lower(): (name, is_dir) for name, is_dir in entries}
+    schema, flags = raw_schema(table), FLAG_COLUMNS.get(table, ())
+    names = {name.lower(): f"{folder}/{name}" for name, _ in _listing(spark, folder)}
+    tried: list[str] = []
     for suffix in (".csv.gz", ".csv"):
-        hit = names.get(f"{table.lower()}{suffix}")
-        if hit and not hit[1]:
-            return scans.scan_csv(spark, f"{folder}/{hit[0]}", schema).rows
-    shards = names.get(f"{table.lower()}_shards")
-    if shards and shards[1]:
-        union = scans.union_shards(spark, scans.list_folders(spark, f"{folder}/{shards[0]}")).table
-        have = set(union.columns)
-        return union.select(*[(F.col(c) if c in have else F.lit(None)).cast(f.dataType).alias(c)
-                              for c, f in zip(schema.names, schema.fields)])
-    if f"{table.lower()}.json" in names:
-        return scans.scan_json(spark, f"{folder}/{names[table.lower() + '.json'][0]}", schema, multi_line=True,
-                               flag_columns=FLAG_COLUMNS.get(table, ()))
-    return read_raw(spark, folder, table)
+        if path := names.get(f"{table.lower()}{suffix}"):
+            try:
+                scan = scans.scan_csv(spark, path, schema)
+                # Text is parsed in full here, so damage anywhere in the file shows before the table is used.
+                return Loaded(materialize(scan.rows, fresh_dir(spark, f"raw-{table}")), "csv", tuple(tried),
+                              scan.malformed_count().first()[0])
+            except (PySparkException, Py4JJavaError) as exc:
+                if not any(reason in str(exc) for reason in scans.BROKEN_ARCHIVE):
+                    raise
+                tried.append(path)
+    for source, name in (("months", f"{table}_months"), ("shards", f"{table}_shards"), ("json", f"{table}.json")):
+        if not (path := names.get(name.lower())):
+            continue
+        if source == "shards":
+            union = scans.union_shards(spark, scans.list_folders(spark, path))
+            tried += [shard for shard, _ in union.skipped]
+            have = set(union.table.columns)
+            rows = union.table.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+                                        for f in schema.fields])
+            if not union.skipped or not rows.isEmpty():
+                return Loaded(rows, "months", tuple(tried))
+        else:
+            scan = scans.scan_json_files(spark, path, schema, fresh_dir(spark, f"raw-{table}"), flags)
+            tried += scan.unreadable
+            if not scan.unreadable or not scan.rows.isEmpty():
+                return Loaded(scan.rows, source, tuple(tried), scan.bad_records)
+    source = "parquet" if f"{table.lower()}.parquet" in names else "none"
+    return Loaded(read_raw(spark, folder, table), source, tuple(tried))
+
+
+def load_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One raw table from the best source landed in ``folder``."""
+    return load_export(spark, folder, table).table
 
 
 class RawTables:

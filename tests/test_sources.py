@@ -6,6 +6,7 @@ import gzip
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirelens.sources import scans, sinks
@@ -178,3 +179,40 @@ def test_load_raw_picks_the_best_source(spark, scratch):
     c = load_raw(spark, scratch, "candidate").collect()[0]
     assert (c["archived"], c["disqualified"]) == ("True", "False")
     assert load_raw(spark, scratch, "job_goal").count() == 0
+
+
+def test_load_export_falls_back_and_reports(spark, scratch):
+    from hirelens.sources.tables import load_export
+    folder = _local(scratch)
+    os.makedirs(f"{folder}/staff_months/month=2025-01")
+    # Made-up damage: no gzip data, and a JSON array that breaks off.
+    with open(f"{folder}/staff.csv.gz", "w") as f:
+        f.write("no gzip data")
+    with open(f"{folder}/staff_months/month=2025-01/a.json", "w") as f:
+        f.write('[{"_id": "s1"}, {"_id": "s2"}]')
+    with open(f"{folder}/staff_months/month=2025-01/b.json", "w") as f:
+        f.write('[{"_id": "s3"}, {"_id":')
+    with open(f"{folder}/staff.json", "w") as f:
+        f.write('[{"_id": "old"}]')
+    found = load_export(spark, scratch, "staff")
+    assert (found.source, found.bad_lines) == ("months", 0)
+    assert sorted(r["_id"] for r in found.table.collect()) == ["s1", "s2"]
+    assert [name.rsplit("/", 1)[1] for name in found.unreadable] == ["staff.csv.gz", "b.json"]
+
+
+def test_load_export_fails_without_a_required_table(spark, scratch):
+    from pyspark.errors import AnalysisException
+    from hirelens.sources.tables import load_export
+    assert load_export(spark, scratch, "job_goal").source == "none"
+    with pytest.raises(AnalysisException):
+        load_export(spark, scratch, "hiring_event")
+
+
+def test_csv_columns_are_matched_by_name_in_every_file(spark, scratch):
+    folder = _local(scratch)
+    os.makedirs(folder)
+    for name, text in (("a.csv", '_id,Content\n1,x\n'), ("b.csv", 'Content,_id\ny,2\n')):
+        with open(f"{folder}/{name}", "w") as f:
+            f.write(text)
+    scan = scans.scan_csv(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"], text_schema(["_id", "Content"]))
+    assert sorted(tuple(r) for r in scan.rows.collect()) == [("1", "x"), ("2", "y")]
