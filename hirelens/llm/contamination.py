@@ -3,11 +3,15 @@
 Both sides are hashed by spaced seeds: fixed masks that look at some words of
 a window and skip the others, so a replaced word leaves seeds that skip it
 unharmed.  Where a text and a benchmark item share a seed, they are laid side
-by side and counted word by word.
+by side and compared word by word.  The longest stretch of the item that the
+text has is what counts, so a part of a long item is found too.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +20,12 @@ from hirelens.session import fresh_dir, materialize
 #: Word positions that each mask looks at.  Items of fewer words than a mask spans are not looked for.
 MASKS = ((0, 1, 2, 4, 7), (0, 2, 5, 6, 7))
 SPAN = 8
-#: Share of an item's words that must stand at their places in a text.
-MIN_SHARE = 0.8
+#: Of every OF words in a stretch, as many as ENOUGH must stand at their places in a text.
+ENOUGH, OF = 4, 5
+#: Words of a stretch that is reported however long its item is.  Shorter ones have to make up the item.
+STRETCH = 13
+#: Places by which a word may be off, as words after an inserted or left-out one are.
+DRIFT = 1
 #: Bits of the filter that seeds pass before they are joined, in 64-bit words, and seeds broadcast at most.
 FILTER_WORDS, BROADCAST_SEEDS = 4096, 5_000_000
 
@@ -43,13 +51,55 @@ def _hashed(texts: DataFrame, name: str) -> DataFrame:
     return texts.withColumn("hashes", F.transform(words(F.col(name)), lambda w: F.xxhash64(w)))
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:
-    """Benchmark items that texts contain.
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
 
-    Returns doc (a struct of the columns to keep), item_id, first_word (the
-    item's start in the text, in words), n_matched, n_words and share.  An
-    item found at several places has a row for each.  NULL and short texts
-    contain nothing; repeated rows are each reported.
+def longest_stretch(places: Column) -> Column:
+    """The longest stretch with ENOUGH matches, as the numbers of its first and last match.
+
+    ``places`` are the ascending places of the matching words in an item.  The
+    stretch from match a to match b is dense enough if balance[b] + OF - ENOUGH
+    >= balance[a], where balance[i] = OF * i - ENOUGH * places[i].  Both ends
+    only move forward, so the work grows with the number of matches.
+    """
+    def search(v: Column) -> Column:
+        def step(s: Column, _: Column) -> Column:
+            first, last = s["first"], s["last"]
+            # The best balance from here on tells whether a longer stretch has the same start.
+            on = F.get(v["ahead"], F.size(v["ahead"]) - 1 - last) + (OF - ENOUGH) >= F.get(v["balance"], first)
+            longer = F.get(v["places"], last) - F.get(v["places"], first) > (
+                F.get(v["places"], s["to"]) - F.get(v["places"], s["from"]))
+            state = lambda *values: F.struct(*[x.alias(n) for x, n in zip(values, ("first", "last", "from", "to"))])
+            return (F.when(last >= F.size(v["places"]), s)
+                    .when(on & longer, state(first, last + 1, first, last))
+                    .when(on, state(first, last + 1, s["from"], s["to"]))
+                    .otherwise(state(first + 1, last, s["from"], s["to"])))
+
+        start = F.struct(*[F.lit(0).alias(n) for n in ("first", "last", "from", "to")])
+        return F.aggregate(F.sequence(F.lit(1), 2 * F.size(v["places"])), start, step,
+                           lambda s: F.struct(s["from"].alias("from"), s["to"].alias("to")))
+
+    def with_best(v: Column) -> Column:
+        ahead = F.aggregate(F.reverse(v["balance"]), F.array().cast("array<int>"),
+                            lambda best, b: F.array_append(best, F.greatest(b, F.get(best, F.size(best) - 1))))
+        return F.struct(v["places"].alias("places"), v["balance"].alias("balance"), ahead.alias("ahead"))
+
+    balance = F.transform(places, lambda p, i: OF * i - ENOUGH * p)
+    return _bound(F.struct(places.alias("places"), balance.alias("balance")), lambda v: _bound(with_best(v), search))
+
+
+def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFrame:
+    """Benchmark items that texts contain, whole or in part.
+
+    Returns doc (a struct of the columns to keep), item_id, first_word (where
+    the item starts in the text, or would start if it were whole, in words),
+    n_matched, n_words and share of the item, and stretch_at, stretch_words
+    and stretch_matched: where the longest matching stretch starts in the
+    item, its words and how many of them match.  An item found at several
+    places, or on both sides of an inserted word, has a row for each.  NULL
+    and short texts contain nothing; repeated rows are each reported.
     """
     spark = docs.sparkSession
     items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") >= SPAN).distinct()
@@ -81,19 +131,31 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFram
     texts = docs.select(F.struct(*keep).alias("doc"), "text", key.alias("key"))
     # Merged at any size, so that the work follows the input.
     beside = texts.join(shifts.hint("merge"), F.col("key") == F.col("hit_key"))
-    place = F.col("first_word")
+    place, n_words = F.col("first_word"), F.size("item")
 
     def matching(own: Column) -> Column:
-        return F.size(F.filter("item", lambda w, i: F.when(place + i >= 0, w == F.get(own, place + i))))
-
-    # Passing the words through a lambda splits the text once, not once for each word of the item.
-    matched = F.get(F.transform(F.array(words(F.col("text"))), matching), F.lit(0))
-    counted = beside.select("doc", "item_id", "first_word", matched.alias("n_matched"), F.size("item").alias("n_words"))
-    return counted.withColumn("share", F.col("n_matched") / F.col("n_words")).where(F.col("share") >= MIN_SHARE)
+        stands = lambda i, off: F.coalesce(F.get("item", i) == F.get(own, place + i + off), F.lit(False))
+        near = lambda i: functools.reduce(Column.__or__, [stands(i, off) for off in range(-DRIFT, DRIFT + 1)])
+        return F.filter(F.sequence(F.lit(0), n_words - 1), near)
+
+    def measured(places: Column) -> Column:
+        return _bound(longest_stretch(places), lambda s: F.struct(
+            F.size(places).alias("n_matched"), F.get(places, s["from"]).alias("stretch_at"),
+            (F.get(places, s["to"]) - F.get(places, s["from"]) + 1).alias("stretch_words"),
+            (s["to"] - s["from"] + 1).alias("stretch_matched")))
+
+    # Arrays of one value or none: each text is split once, and only what can be enough is measured.
+    places = F.filter(F.transform(F.array(words(F.col("text"))), matching),
+                      lambda p: F.size(p) * OF >= F.least(n_words, F.lit(STRETCH)) * ENOUGH)
+    found = F.filter(F.transform(places, measured), lambda m: (m["stretch_words"] >= STRETCH) | (
+        m["n_matched"] * OF >= n_words * ENOUGH))
+    return beside.select("doc", "item_id", "first_word", n_words.alias("n_words"), F.explode(found).alias("m")).select(
+        "doc", "item_id", "first_word", "m.n_matched", "n_words", (F.col("m.n_matched") / F.col("n_words")).alias("share"),
+        "m.stretch_at", "m.stretch_words", "m.stretch_matched")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents whose texts contain no benchmark item, with all their columns."""
+    """The documents whose texts contain no benchmark item or long part of one, with all their columns."""
     found = overlaps(docs, benchmark, ["text"]).select(F.xxhash64("doc.text").alias("found")).distinct()
     found = materialize(found, fresh_dir(docs.sparkSession, "contaminated"))
     return docs.join(found, F.xxhash64(docs["text"]) == found["found"], "left_anti")
