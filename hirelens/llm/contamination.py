@@ -10,15 +10,17 @@ text has is what counts, so a part of a long item is found too.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.session import fresh_dir, materialize
 
-#: Word positions that each mask looks at.  Items of fewer words than a mask spans are not looked for.
-MASKS = ((0, 1, 2, 4, 7), (0, 2, 5, 6, 7))
+#: Word positions that each mask looks at.  However a fifth of 8 to 19 words are replaced, one mask misses them all
+#: somewhere.  Longer stretches can be parted into such ones, of which one has no more than its fifth replaced.
+MASKS = ((0, 1, 2, 3, 5), (0, 1, 3, 4, 7), (0, 2, 5, 6, 7))
+#: Items of fewer words are looked for by all their words.
 SPAN = 8
 #: Of every OF words in a stretch, as many as ENOUGH must stand at their places in a text.
 ENOUGH, OF = 4, 5
@@ -36,15 +38,18 @@ def words(text: Column) -> Column:
     return F.when(F.length(plain) > 0, F.split(plain, " ")).otherwise(F.array().cast("array<string>"))
 
 
-def seeds(hashes: Column) -> Column:
-    """A hash for each window and mask: all windows under the first mask, then all under the next."""
-    windows = F.sequence(F.lit(0), F.size(hashes) - SPAN)
+def seeds(hashes: Column, masks: Sequence[Sequence[int]]) -> Column:
+    """A hash for each word and mask: all words under the first mask, then all under the next.
 
-    def under(number: int, mask: tuple[int, ...]) -> Column:
-        return F.transform(windows, lambda i: F.xxhash64(F.lit(number), *[F.get(hashes, i + k) for k in mask]))
+    Where a mask reaches beyond the last word, the hash is of fewer words.
+    """
+    starts = F.sequence(F.lit(0), F.size(hashes) - 1)
+
+    def under(number: int, mask: Sequence[int]) -> Column:
+        return F.transform(starts, lambda i: F.xxhash64(F.lit(number), *[F.get(hashes, i + k) for k in mask]))
 
-    each = [under(number, mask) for number, mask in enumerate(MASKS)]
-    return F.when(F.size(hashes) >= SPAN, F.concat(*each)).otherwise(F.array().cast("array<long>"))
+    each = [under(number, mask) for number, mask in enumerate(masks)]
+    return F.when(F.size(hashes) > 0, F.concat(*each)).otherwise(F.array().cast("array<long>"))
 
 
 def _hashed(texts: DataFrame, name: str) -> DataFrame:
@@ -99,15 +104,22 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFram
     and stretch_matched: where the longest matching stretch starts in the
     item, its words and how many of them match.  An item found at several
     places, or on both sides of an inserted word, has a row for each.  NULL
-    and short texts contain nothing; repeated rows are each reported.
+    and empty texts contain nothing; repeated rows are each reported.
     """
     spark = docs.sparkSession
-    items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") >= SPAN).distinct()
-    windows = F.size("item") - SPAN + 1
-    known = materialize(items.withColumn("hashes", F.transform("item", lambda w: F.xxhash64(w)))
-                        .select("item_id", windows.alias("windows"), F.posexplode(seeds(F.col("hashes"))).alias("n", "seed"))
-                        .select("item_id", (F.col("n") % F.col("windows")).alias("item_at"), "seed"),
-                        fresh_dir(spark, "benchmark-seeds"))
+    items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") > 0).distinct()
+    n_words = F.size("item")
+    short = [n for n, in items.where(n_words < SPAN).select(n_words).distinct().collect()]
+    masks = [*MASKS, *map(range, sorted(short))]
+    span = F.get(F.lit([max(m) + 1 for m in masks]), F.col("mask"))
+    own_masks = F.when(F.col("n_words") < SPAN, (F.col("mask") >= len(MASKS)) & (span == F.col("n_words"))).otherwise(
+        F.col("mask") < len(MASKS))
+    hashed_items = items.select("item_id", n_words.alias("n_words"), F.posexplode(
+        seeds(F.transform("item", lambda w: F.xxhash64(w)), masks)).alias("n", "seed"))
+    known = materialize(hashed_items.withColumn("item_at", F.col("n") % F.col("n_words"))
+                        .withColumn("mask", ((F.col("n") - F.col("item_at")) / F.col("n_words")).cast("int"))
+                        .where(own_masks & (F.col("item_at") + span <= F.col("n_words")))
+                        .select("item_id", "item_at", "seed"), fresh_dir(spark, "benchmark-seeds"))
     slot = lambda seed: F.shiftrightunsigned(seed, 6).bitwiseAND(FILTER_WORDS - 1).cast("int")
     bit = lambda seed: seed.bitwiseAND(63).cast("int")
     bits = dict(known.groupBy(slot(F.col("seed")).alias("slot")).agg(
@@ -116,12 +128,12 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFram
 
     key = F.xxhash64("text")
     hashed = _hashed(docs.select("text", key.alias("key")), "text").select("key", "hashes")
-    own = hashed.select("key", (F.size("hashes") - SPAN + 1).alias("windows"), seeds(F.col("hashes")).alias("seeds"))
+    own = hashed.select("key", F.size("hashes").alias("size"), seeds(F.col("hashes"), masks).alias("seeds"))
     # Few seeds pass, so few are turned into rows; the place of each stays with it.
     placed = F.filter(F.transform("seeds", lambda s, i: F.when(
         F.getbit(F.get(passing, slot(s)), bit(s)) == 1, F.struct(i.alias("n"), s.alias("seed")))), F.isnotnull)
-    rows = own.select("key", "windows", F.explode(placed).alias("s")).select(
-        "key", (F.col("s.n") % F.col("windows")).alias("at"), "s.seed")
+    rows = own.select("key", "size", F.explode(placed).alias("s")).select(
+        "key", (F.col("s.n") % F.col("size")).alias("at"), "s.seed")
     small = known.count() <= BROADCAST_SEEDS
     shifts = rows.join(F.broadcast(known) if small else known, "seed").select(
         "key", "item_id", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
@@ -131,7 +143,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFram
     texts = docs.select(F.struct(*keep).alias("doc"), "text", key.alias("key"))
     # Merged at any size, so that the work follows the input.
     beside = texts.join(shifts.hint("merge"), F.col("key") == F.col("hit_key"))
-    place, n_words = F.col("first_word"), F.size("item")
+    place = F.col("first_word")
 
     def matching(own: Column) -> Column:
         stands = lambda i, off: F.coalesce(F.get("item", i) == F.get(own, place + i + off), F.lit(False))
@@ -149,9 +161,10 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFram
                       lambda p: F.size(p) * OF >= F.least(n_words, F.lit(STRETCH)) * ENOUGH)
     found = F.filter(F.transform(places, measured), lambda m: (m["stretch_words"] >= STRETCH) | (
         m["n_matched"] * OF >= n_words * ENOUGH))
+    share = (F.col("m.n_matched") / F.col("n_words")).alias("share")
     return beside.select("doc", "item_id", "first_word", n_words.alias("n_words"), F.explode(found).alias("m")).select(
-        "doc", "item_id", "first_word", "m.n_matched", "n_words", (F.col("m.n_matched") / F.col("n_words")).alias("share"),
-        "m.stretch_at", "m.stretch_words", "m.stretch_matched")
+        "doc", "item_id", "first_word", "m.n_matched", "n_words", share, "m.stretch_at", "m.stretch_words",
+        "m.stretch_matched")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
