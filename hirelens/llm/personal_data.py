@@ -60,12 +60,20 @@ WRITTEN = re.compile(
 SIGNS = re.compile(rf"(?P<at>{_OPEN}(?:{_AT}|@){_CLOSE}|\s{_AT}\s|\s@\s)"
                    rf"|(?P<dot>{_OPEN}(?:{_DOT}|\.){_CLOSE}|\s{_DOT}\s)", re.I)
 #: What stands where signs are written out; the rest is looked for within REACH characters.
-HINT = re.compile(rf"[\[({{<]\s?(?:{_AT}|{_DOT}|@|\.)\s?[\])}}>]|\s(?:{_DOT}|@)\s", re.I)
-HINT_PARTS = re.compile(r"[\[({<@]| (?:dot|punkt|point|punto) ")
+HINT = re.compile(rf"[\[({{<]\s?(?:{_AT}|{_DOT}|@|\.)\s?[\])}}>]|\s(?:{_DOT}|@)\s"
+                  rf"|\s{_AT}\s(?={_NAME}\.{_NAME})", re.I)
+HINT_PARTS = re.compile(rf"[\[({{<@]|\s(?:{_DOT}|{_AT})\s")
 REACH = 200
-#: Endings that a host must have where its signs are written out: other words rarely stand there by chance.
-HOST_ENDINGS = frozenset("com org net edu gov mil int info biz io co ai app dev eu uk us ca au de fr es it nl ch at "
-                         "be pl se no dk fi pt ie br mx ar jp cn in ru".split())
+#: An @ written as a bare word, as it also stands in sentences.
+BARE_AT = re.compile(rf"\s{_AT}\s", re.I)
+#: Endings that a host must have after a bare "at": other words rarely stand there by chance.
+HOST_ENDINGS = frozenset(
+    "com org net edu gov mil int info biz name pro xyz online site shop tech cloud io co ai app dev test example "
+    "eu uk us ca au de fr es it nl ch at be pl se no dk fi pt ie br mx ar jp cn in ru cz sk hu ro bg gr tr ua by lt lv ee hr si rs "
+    "lu li mt cy nz kr tw hk sg th vn ph id pk bd lk za ng ke eg ma tn il ae sa ir cl pe uy ve ec kz ge".split())
+#: Words before "at" that tell of a place, not of a mailbox.
+NO_MAILBOX = frozenset("us me him her them it out up here look looking visit online available found website site page "
+                       "more and or is are was were be hosted".split())
 
 
 def luhn(digits: str) -> bool:
@@ -175,6 +183,14 @@ def written_out(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
+def likely_email(address: str, source: str) -> bool:
+    """Whether an address that was brought out by rewriting ``source`` is one, judged by itself."""
+    ending = address.rpartition(".")[2].lower()
+    if BARE_AT.search(source):
+        return ending in HOST_ENDINGS and address.partition("@")[0].lower() not in NO_MAILBOX
+    return not ending.isdigit() or not SIGNS.search(source)
+
+
 def disguised(text: str, known: list[Span]) -> list[Span]:
     """Spans that only rewriting brings out, apart from those within a known span of their kind."""
     same_length = lookalikes(text)
@@ -186,7 +202,7 @@ def disguised(text: str, known: list[Span]) -> list[Span]:
         a, b = new.source(start, False), new.source(end, True)
         if new.touched(start, end) or text[a:b] != same_length[a:b]:
             if not any(k == kind and s <= a and b <= e for s, k, e in known) and (
-                    kind or new.text[start:end].rpartition(".")[2].lower() in HOST_ENDINGS):
+                    kind or likely_email(new.text[start:end], same_length[a:b])):
                 found.append((a, kind, b))
     return found
 
