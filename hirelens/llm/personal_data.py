@@ -46,8 +46,6 @@ DIGIT_WORDS = {
     "ocho": "8", "nueve": "9",
 }
 _DIGIT = r"\b(?:" + "|".join(DIGIT_WORDS) + r")\b"
-#: Four digit words in a row or more, with "plus" before them if it is there.
-SPELLED = re.compile(rf"(?:\bplus[ -]+)?{_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT}){{3,}}", re.I)
 SPELLED_PART = re.compile(r"[^\W\d_]+")
 _AT, _DOT = r"(?:at|arroba|arobase|ät)", r"(?:dot|punkt|point|punto)"
 _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
@@ -57,6 +55,16 @@ WRITTEN = re.compile(
     rf"[A-Za-z0-9_%+-]+(?:(?:\.|{_OPEN}{_DOT}{_CLOSE}|\s{_DOT}\s)[A-Za-z0-9_%+-]+){{0,4}}"
     rf"(?P<at>@|{_OPEN}(?:{_AT}|@){_CLOSE}|\s{_AT}\s|\s@\s)"
     rf"{_NAME}(?:(?:\.|{_OPEN}(?:{_DOT}|\.){_CLOSE}|\s{_DOT}\s){_NAME}){{1,5}}", re.I)
+_WRITTEN_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_CLOSE}|\s{_DOT}\s)"
+_NUMBER = rf"(?:[0-9]++|{_DIGIT})"
+#: Numbers and digit words side by side, also with written-out dots between them, with "plus" if it is before them.
+NUMBERS = re.compile(rf"(?:\bplus[ -]+)?{_NUMBER}(?:(?:{_WRITTEN_DOT}|[ ,.()-]{{1,3}}){_NUMBER})+(?!@)", re.I)
+#: What is rewritten in them: digit words in a row, and dots.
+NUMBER_PARTS = re.compile(
+    rf"(?P<plus>\bplus[ -]+)|(?P<dot>{_WRITTEN_DOT})|{_DIGIT}(?:[ ,.-]{{1,2}}{_DIGIT})*", re.I)
+DOTTED = re.compile(rf"[0-9]{_WRITTEN_DOT}[0-9]", re.I)
+#: Digits by which a number has to be longer than a plain one within it: a word like "one" may just follow it.
+LONGER = 4
 SIGNS = re.compile(rf"(?P<at>{_OPEN}(?:{_AT}|@){_CLOSE}|\s{_AT}\s|\s@\s)"
                    rf"|(?P<dot>{_OPEN}(?:{_DOT}|\.){_CLOSE}|\s{_DOT}\s)", re.I)
 #: What stands where signs are written out; the rest is looked for within REACH characters.
@@ -164,9 +172,11 @@ def written_out(text: str) -> list[tuple[int, int, str]]:
     """Replacements for spelled digits and written-out signs, by position."""
     edits, lower = [], text.lower()
     words = set(lower.replace(",", " ").replace(".", " ").replace("-", " ").split())
-    for m in () if words.isdisjoint(DIGIT_WORDS) else SPELLED.finditer(text):
-        words = [w.lower() for w in SPELLED_PART.findall(m[0])]
-        edits.append((m.start(), m.end(), "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in words)))
+    for m in () if words.isdisjoint(DIGIT_WORDS) and not DOTTED.search(text) else NUMBERS.finditer(text):
+        for part in NUMBER_PARTS.finditer(text, m.start(), m.end()):
+            new = "+" if part["plus"] else "." if part["dot"] else "".join(
+                DIGIT_WORDS[w.lower()] for w in SPELLED_PART.findall(part[0]))
+            edits.append((part.start(), part.end(), new))
     looked = 0
     for hint in HINT.finditer(text) if HINT_PARTS.search(lower) else ():
         for m in WRITTEN.finditer(text, max(looked, hint.start() - REACH), hint.end() + REACH):
@@ -191,6 +201,13 @@ def likely_email(address: str, source: str) -> bool:
     return not ending.isdigit() or not SIGNS.search(source)
 
 
+def _told_apart(new: str, text: str, a: int, kind: int, b: int, known: list[Span]) -> bool:
+    """Whether a span is more than a known one of its kind with a few words beside it."""
+    n_digits = lambda s: len(NOT_DIGIT.sub("", s))
+    return not any(k == kind and (s <= a and b <= e or kind and a <= s and e <= b and
+                                  n_digits(new) < n_digits(text[s:e]) + LONGER) for s, k, e in known)
+
+
 def disguised(text: str, known: list[Span]) -> list[Span]:
     """Spans that only rewriting brings out, apart from those within a known span of their kind."""
     same_length = lookalikes(text)
@@ -201,7 +218,7 @@ def disguised(text: str, known: list[Span]) -> list[Span]:
     for start, kind, end in plain(new.text):
         a, b = new.source(start, False), new.source(end, True)
         if new.touched(start, end) or text[a:b] != same_length[a:b]:
-            if not any(k == kind and s <= a and b <= e for s, k, e in known) and (
+            if _told_apart(new.text[start:end], text, a, kind, b, known) and (
                     kind or likely_email(new.text[start:end], same_length[a:b])):
                 found.append((a, kind, b))
     return found
