@@ -3,7 +3,9 @@
 Texts are put in the order of their hash and cut into consecutive shards.
 Equal texts have equal hashes and are never parted.  The smallest capacity
 that lets a given number of shards hold everything is found by binary search,
-filling shards one after the other to test a capacity.
+filling shards one after the other to test a capacity.  Copies that take more
+than an equal share have a shard to themselves, so that they do not set the
+capacity of the others.
 """
 
 from __future__ import annotations
@@ -42,6 +44,19 @@ def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
     return low
 
 
+def deal(sizes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each group: consecutive groups together, those above an equal share of the rest alone."""
+    alone = np.zeros(len(sizes), bool)
+    while (more := ~alone & (sizes * (shards - alone.sum()) > sizes[~alone].sum())).any():
+        alone |= more
+    others = sizes[~alone]
+    starts = cuts(others, smallest_capacity(others, shards - int(alone.sum())))
+    numbers = np.zeros(len(sizes), np.int64)
+    numbers[~alone] = np.searchsorted(starts, np.arange(len(others)), side="right")
+    numbers[alone] = np.arange(alone.sum()) + (len(starts) + 1 if len(others) else 0)
+    return numbers
+
+
 def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """A shard and a place in it for every document, with shard sizes as equal as can be.
 
@@ -65,9 +80,14 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     groups = (ordered.groupBy(group.alias("group")).agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
               .orderBy("group").toPandas())
     sizes = groups["size"].to_numpy(np.int64)
-    starts = cuts(sizes, smallest_capacity(sizes, shards))
-    before = np.r_[0, np.cumsum(groups["rows"].to_numpy(np.int64))]
-    first = [(0, None, 0)] + [(i, int(groups["group"].iloc[g]), int(before[g])) for i, g in enumerate(starts, 1)]
+    numbers, n_rows = deal(sizes, shards), groups["rows"].to_numpy(np.int64)
+    # Runs of groups in one shard: its number, the first group, and the place in the order where its slots count from.
+    starts, runs, filled = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]][:len(numbers)]), [], {}
+    before = np.r_[0, np.cumsum(n_rows)]
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(numbers)]):
+        number = int(numbers[start])
+        runs.append((number, int(groups["group"].iloc[start]), int(before[start]) - filled.get(number, 0)))
+        filled[number] = filled.get(number, 0) + int(before[end] - before[start])
 
     # monotonically_increasing_id() has the task in its upper bits and the row in the lower 33.
     task = F.shiftright("place", 33)
@@ -76,7 +96,7 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     offset = spark.createDataFrame(list(offsets.items()) or [(0, 0)], "task long, offset long")
 
     shard, shard_start = F.lit(0), F.lit(0)
-    for number, least, rows_before in first[1:]:
+    for number, least, rows_before in runs:
         shard = F.when(group >= least, number).otherwise(shard)
         shard_start = F.when(group >= least, rows_before).otherwise(shard_start)
     place = F.col("offset") + F.col("place").bitwiseAND((1 << 33) - 1)
