@@ -25,7 +25,7 @@ ESCAPED = re.compile(r"([<\[])(\\*)\\(\||/?s>|/?INST\])")
 TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>\n", re.S)
 #: Stands in for a text to see where the template puts it.
 PROBE = "\ue000\ue001\ue000"
-#: Turns rendered as one history; a longer conversation goes on with a new one, so that work grows with its length.
+#: Turns rendered as one history by templates that format each turn by itself, so that work grows with the length.
 HISTORY = 256
 
 
@@ -43,6 +43,10 @@ def marked_turns(turns: list[Turn]) -> str:
     return "".join(f"<|turn|>{escape(role)}<|text|>{escape(text)}<|end|>\n" for role, text in turns)
 
 
+#: Declares that the output for a conversation is that for its parts, joined.  Other templates get all turns before.
+marked_turns.each_turn_alone = True
+
+
 def read_turns(formatted: str) -> list[Turn]:
     """The turns that ``marked_turns`` was given."""
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
@@ -68,8 +72,9 @@ def locate(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int,
 def format_turns(turns: list[Turn], learn_from: str, template: Template) -> tuple[str, list[tuple[int, int]], bool]:
     """The whole conversation, the spans to learn from, and whether the template kept its history."""
     parts, spans, size, all_kept = [], [], 0, True
-    for i in range(0, len(turns), HISTORY):
-        part = turns[i:i + HISTORY]
+    step = HISTORY if getattr(template, "each_turn_alone", False) else max(len(turns), 1)
+    for i in range(0, len(turns), step):
+        part = turns[i:i + step]
         text, places, kept = locate(part, template)
         spans += [(size + a, size + b) for (a, b), (role, _) in zip(places, part) if role == learn_from]
         parts.append(text)
@@ -95,6 +100,10 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant",
     empty; rows without a conv_id form one conversation.  Rows that tie on
     turn are ordered by role and text, and repeated rows stay.
 
+    A template is given all turns of a conversation up to each one, so its work
+    grows with the square of their number, unless it has the attribute
+    ``each_turn_alone``, as the default one does.
+
     A conversation becomes one string and so has to fit one task; others
     stream past it.
     """
