@@ -3,6 +3,7 @@
 Each module holds one operator that takes DataFrames and returns a DataFrame:
 repeated-string removal, personal data, benchmark decontamination, secret
 scans, SimHash near-duplicates, quality rules, byte-level BPE, chat
-formatting, token counts and sharding.  ``queries`` applies them to the
+formatting, token counts, sharding, main text of web pages, embedding
+whitening and differences between sources.  ``queries`` applies them to the
 tables of a folder.
 """

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import bpe, contamination, personal_data, quality, repeats, secret_scan, sharding, \
-    simhash, token_counts
+from hirelens.llm import bpe, contamination, divergence, main_text, personal_data, quality, repeats, secret_scan, \
+    sharding, simhash, token_counts, whitening
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,3 +60,19 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard and slot for every document."""
     return sharding.assign_shards(read_documents(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return main_text.extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitened components of every embedding vector; ``deviation`` is NULL where it exceeds 64 bits."""
+    found = whitening.whitened_components(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that tell them."""
+    return divergence.source_divergence(read_documents(spark, folder))
