@@ -710,6 +710,143 @@ WHERE (x.test IS NULL OR NOT x.test)
        OR EXISTS (SELECT 1 FROM m_stage s JOIN m_candidate c ON c.candidate_id = s.candidate_id
                   WHERE c.job_id = x.job_id AND s.date_created >= DATE '2025-01-01'))""")
 
+# ---- what happened when
+_ANSWERED_BY = """CASE {c} WHEN 'Email Sent' THEN 'Email Replied' WHEN 'Linkedin Sent Contact' THEN 'Linkedin Responded'
+  WHEN 'Message sent' THEN 'Linkedin Responded' WHEN 'Linkedin inMail sent' THEN 'Linkedin inMail received' END"""
+REPLY_ATTRIBUTION_SQL = _with(f"""
+SELECT event_id, candidate_id, reply_type, replied_at, sent_event_id, sent_type, sent_at, sender, flow, step,
+  epoch_us(replied_at - sent_at) / 3600000000.0 AS hours
+FROM (
+  SELECT r.event_id, r.candidate_id, r.event_type AS reply_type, r.date_created AS replied_at,
+    s.event_id AS sent_event_id, s.event_type AS sent_type, s.date_created AS sent_at, s.who_created_event AS sender,
+    s.automation_flow_name AS flow, s.automation_step_name AS step,
+    row_number() OVER (PARTITION BY r.event_id ORDER BY s.date_created DESC NULLS LAST, s.event_id DESC) AS rn
+  FROM m_event r LEFT JOIN m_event s ON s.candidate_id = r.candidate_id AND s.date_created < r.date_created
+    AND {_ANSWERED_BY.format(c='s.event_type')} = r.event_type
+  WHERE r.candidate_id IS NOT NULL AND r.date_created IS NOT NULL
+    AND r.event_type IN ('Email Replied', 'Linkedin Responded', 'Linkedin inMail received'))
+WHERE rn = 1""")
+STAGE_PATHS_SQL = _with("""
+, moves AS (
+  SELECT candidate_id, event_id, date_created AS t, moved_to_stage AS stage,
+    CASE WHEN moved_to_stageType = 'Offer' THEN 4 WHEN moved_to_stageType = 'Hired' THEN 5
+         WHEN moved_to_stage IN ('Referred', 'Downloaded', 'Prospects', 'Applied')
+              OR starts_with(moved_to_stage, 'Sourced') THEN 0
+         WHEN moved_to_stageType IN ('Contacted', 'Positive Response') THEN 1
+         WHEN moved_to_stageType = 'Recruiter Screen' THEN 2
+         WHEN moved_to_stageType IN ('Reference Check', 'Offsite') OR contains(lower(moved_to_stageType), 'interview')
+              OR contains(lower(moved_to_stage), 'interview') THEN 3 ELSE 0 END AS rank,
+    row_number() OVER (PARTITION BY candidate_id ORDER BY date_created, event_id) AS i
+  FROM m_event WHERE candidate_id IS NOT NULL AND date_created IS NOT NULL AND moved_to_stage IS NOT NULL),
+visits AS (
+  SELECT m.*, row_number() OVER (PARTITION BY candidate_id ORDER BY i) AS visit FROM moves m
+  WHERE NOT EXISTS (SELECT 1 FROM moves b WHERE b.candidate_id = m.candidate_id AND b.i = m.i - 1 AND b.stage = m.stage))
+SELECT v.candidate_id, CAST(v.visit AS INTEGER) AS visit, v.stage, v.t AS entered_at, n.t AS left_at,
+  epoch_us(n.t - v.t) / 86400000000.0 AS days,
+  EXISTS (SELECT 1 FROM visits e WHERE e.candidate_id = v.candidate_id AND e.stage = v.stage AND e.visit < v.visit)
+    AS is_return,
+  greatest(v.rank - coalesce(p.rank, 0) - 1, 0) AS skipped
+FROM visits v LEFT JOIN visits n ON n.candidate_id = v.candidate_id AND n.visit = v.visit + 1
+LEFT JOIN visits p ON p.candidate_id = v.candidate_id AND p.visit = v.visit - 1""".lstrip())
+_ARRIVED = "CAST(DATE '2023-07-01' + CAST(floor((batch_id - 1) / 3) AS INTEGER) AS DATE)"
+CANDIDATE_AS_OF_SQL = _with(f"""
+, landed AS (SELECT DISTINCT *, {_ARRIVED} AS arrived FROM candidate),
+seen AS (
+  SELECT _id AS event_id, candidate_id, CAST(date_created AS DATE) AS day FROM ev_keys
+  WHERE candidate_id IS NOT NULL AND date_created IS NOT NULL)
+SELECT e.event_id, e.candidate_id, e.day, c.batch_id, c.Stage, c.archived, c.disqualified, c.arrived AS valid_from,
+  CASE WHEN c._id IS NOT NULL THEN
+    (SELECT CAST(min(l.arrived) - 1 AS DATE) FROM landed l WHERE l._id = e.candidate_id AND l.arrived > e.day) END AS valid_to
+FROM seen e LEFT JOIN landed c ON c._id = e.candidate_id AND c.batch_id = (
+  SELECT max(l.batch_id) FROM landed l WHERE l._id = e.candidate_id AND l.arrived <= e.day)""".lstrip())
+ACTIVE_PER_DAY_SQL = f"""
+WITH landed AS (
+  SELECT _id, {_ARRIVED} AS arrived, arg_max(coalesce(archived <> 'True', true)
+    AND coalesce(disqualified NOT IN {_LOOSE}, true), batch_id) AS active
+  FROM candidate GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series(DATE '2023-06-30', DATE '2026-07-15', INTERVAL 1 DAY)) AS DATE) AS day),
+states AS (
+  SELECT d.day, i._id, coalesce(l.active, false) AS active
+  FROM days d CROSS JOIN (SELECT DISTINCT _id FROM landed) i ASOF LEFT JOIN landed l ON l._id = i._id AND d.day >= l.arrived)
+SELECT n.day, count(CASE WHEN n.active THEN 1 END) AS active,
+  count(CASE WHEN n.active AND NOT b.active THEN 1 END) AS started,
+  count(CASE WHEN NOT n.active AND b.active THEN 1 END) AS ended
+FROM states n JOIN states b ON b._id = n._id AND b.day = n.day - 1 GROUP BY n.day"""
+# ---- hiring analyses
+HIRE_SURVIVAL_SQL = _with("""
+, times AS (
+  SELECT source, coalesce(stage_current_type = 'Hired', false) AS hired,
+    CASE WHEN stage_current_type = 'Hired' THEN date_hired - date_created ELSE DATE '2026-07-15' - date_created END AS day
+  FROM active_c WHERE date_created IS NOT NULL),
+steps AS (
+  SELECT source, day, count(*) AS hired, (SELECT count(*) FROM times a WHERE a.source IS NOT DISTINCT FROM t.source
+    AND a.day >= t.day) AS at_risk
+  FROM times t WHERE hired AND day >= 0 GROUP BY source, day)
+SELECT source, CAST(day AS INTEGER) AS day, at_risk, hired, 1 - (
+  SELECT product(1 - b.hired / b.at_risk) FROM steps b WHERE b.source IS NOT DISTINCT FROM s.source AND b.day <= s.day)
+  AS hired_share
+FROM steps s""".lstrip())
+RECRUITER_TREND_SQL = _with("""
+, months AS (SELECT CAST(unnest(generate_series(DATE '2015-01-01', DATE '2035-01-01', INTERVAL 1 MONTH)) AS DATE) AS first),
+per AS (
+  SELECT u.user_id, u.user_name AS name, strftime(first, '%Y-%m') AS month, first FROM m_user u CROSS JOIN months
+  WHERE u.user_name IS NOT NULL),
+counted AS (
+  SELECT p.*,
+    (SELECT count(*) FROM x_candidates c WHERE c.job_recruiter = p.user_id AND strftime(c.date_interview, '%Y-%m') = p.month)
+      AS submissions,
+    (SELECT count(*) FROM m_screen s WHERE s.user_recruiter = p.user_id AND strftime(s.date_created, '%Y-%m') = p.month)
+      AS screens,
+    (SELECT count(*) FROM active_c c WHERE c.job_recruiter = p.user_id AND c.stage_current_type = 'Hired'
+       AND strftime(c.date_hired, '%Y-%m') = p.month) AS hires,
+    (SELECT count(DISTINCT CAST(e.date_created AS DATE)) FROM m_event e WHERE e.who_event_created_for = p.user_id
+       AND NOT e.is_event_duplicated AND isodow(e.date_created) < 6 AND strftime(e.date_created, '%Y-%m') = p.month)
+      AS active_days,
+    (SELECT count(*) FROM generate_series(first, last_day(first), INTERVAL 1 DAY) d(day) WHERE isodow(day) < 6) AS workdays
+  FROM per p)
+SELECT user_id, name, month, CAST(submissions AS INTEGER) AS submissions, CAST(screens AS INTEGER) AS screens,
+  CAST(hires AS INTEGER) AS hires, CAST(active_days AS INTEGER) AS active_days, CAST(workdays AS INTEGER) AS workdays,
+  floor((2000 * active_days + workdays) / (2 * workdays)) / 10 AS utilisation
+FROM counted WHERE submissions + screens + hires + active_days > 0""".lstrip())
+# ---- data quality
+TALENT_LOCATIONS_SQL = _with(f"""
+, parts AS (
+  SELECT _id, list_filter(list_transform(string_split(location_address, ','), lambda p: {_TRIM.format(c='p')}),
+                          lambda p: p <> '') AS p FROM tal_snap),
+longer AS (SELECT lower(p[1]) AS city, lower(p[-1]) AS country, p[-1] AS spelling FROM parts WHERE len(p) > 1),
+best AS (
+  SELECT city, spelling FROM (
+    SELECT city, country, min(spelling) AS spelling, row_number() OVER (PARTITION BY city ORDER BY count(*) DESC, country)
+      AS rn FROM longer GROUP BY city, country) WHERE rn = 1)
+SELECT _id AS talent_id,
+  CASE WHEN len(p) > 1 OR lower(p[1]) NOT IN (SELECT country FROM longer) THEN p[1] END AS location_city,
+  CASE WHEN len(p) > 1 OR lower(p[1]) IN (SELECT country FROM longer) THEN p[-1]
+       ELSE (SELECT spelling FROM best WHERE city = lower(p[1])) END AS location_country
+FROM parts""".lstrip())
+_REFERENCES = """job.Company company|job.HiringManager hiring_manager|job.recruiter_responsible staff|job_goal.Job job
+talent_email.talent talent|candidate.Job job|candidate.Talent talent|candidate.sourcer staff|candidate.Stage lookup.stages
+hiring_event.Candidate candidate|hiring_event.talent talent|hiring_event.job job|hiring_event.event_type lookup.EventType
+hiring_event.duxsoupMessage outreach_message|hiring_event.Nylas_email outreach_message|screen_note.candidate candidate
+screen_note.recruiter staff""".replace("\n", "|").split("|")
+
+
+def _reference_counts(reference: str) -> str:
+    column, target = reference.split()
+    table, column = column.split(".")
+    source, _, kind = target.partition(".")
+    known = f"SELECT _id FROM {source}" + (f" WHERE kind = '{kind}'" if kind else "")
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, '{source}' AS target, count(*) AS rows,
+  count(CASE WHEN coalesce({column}, '') = '' THEN 1 END) AS blank,
+  count(CASE WHEN {column} <> '' AND {column} IN ({known}) THEN 1 END) AS found,
+  count(CASE WHEN {column} <> '' AND {column} NOT IN ({known}) THEN 1 END) AS dangling,
+  count(DISTINCT CASE WHEN {column} <> '' AND {column} NOT IN ({known}) THEN {column} END) AS missing_ids
+FROM (SELECT DISTINCT * FROM {table})"""
+
+
+BROKEN_REFERENCES_SQL = " UNION ALL ".join(map(_reference_counts, _REFERENCES))
+
+
 STATEMENTS = {
     "candidate_snapshot": CANDIDATE_SNAPSHOT_SQL,
     "talent_snapshot": TALENT_SNAPSHOT_SQL,
@@ -794,4 +931,12 @@ STATEMENTS = {
     "newest_messages": NEWEST_MESSAGES_SQL,
     "recent_jobs_per_job": RECENT_JOBS_PER_JOB_SQL,
     "client_fill_rate_goals_once": CLIENT_FILL_RATE_GOALS_ONCE_SQL,
+    "reply_attribution": REPLY_ATTRIBUTION_SQL,
+    "stage_paths": STAGE_PATHS_SQL,
+    "candidate_as_of": CANDIDATE_AS_OF_SQL,
+    "active_per_day": ACTIVE_PER_DAY_SQL,
+    "hire_survival": HIRE_SURVIVAL_SQL,
+    "recruiter_trend": RECRUITER_TREND_SQL,
+    "talent_locations": TALENT_LOCATIONS_SQL,
+    "broken_references": BROKEN_REFERENCES_SQL,
 }

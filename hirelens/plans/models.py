@@ -34,7 +34,8 @@ MODEL_TABLES = (
 
 # What reports read of the published marts, by the names the models have here.
 PUBLISHED = {"mart_candidates": "candidates", "mart_jobs": "jobs", "events_monthly": "events_monthly",
-             "screen": "screens", "user": "users", "job_goal": "job_goals"}
+             "candidate_stage": "candidates", "client": "clients", "screen": "screens", "user": "users",
+             "job_goal": "job_goals"}
 
 
 def _s(v):
@@ -61,13 +62,18 @@ class Models:
 
     @classmethod
     def published(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> "Models":
-        """The published marts under ``folder``, for reports that then read no raw table."""
+        """The published marts under ``folder``, for reports that then read no raw table.
+
+        A report that needs more than they hold raises LookupError.
+        """
         m = cls(spark, None, settings, store=folder)
         m._built = {name: read_mart(spark, folder, mart, view=False) for name, mart in PUBLISHED.items()}
         return m
 
     def _keep(self, name: str, build) -> DataFrame:
         if name not in self._built:
+            if self.raw is None:
+                raise LookupError(f"the published marts do not hold {name}")
             self._built[name] = materialize(build(), f"{self.store}/{name}")
         return self._built[name]
 

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from hirelens.config import DEFAULT_SETTINGS, Settings
 from hirelens.functions import month_label, utc_day, utc_ts
 from hirelens.operators import events as ev_ops
-from hirelens.operators import incremental, people, stages
+from hirelens.operators import history, incremental, journeys, people, places, similar_names, stages
 from hirelens.operators.keys import latest_by_key
-from hirelens.plans import comparison, marts, publish, refresh, reports
+from hirelens.plans import comparison, insights, integrity, marts, publish, refresh, reports
 from hirelens.plans.models import MODEL_TABLES, Models
 from hirelens.session import fresh_dir, lasting_dir, materialize, run_dir
 from hirelens.sources import sinks
@@ -617,3 +617,85 @@ def overview_from_marts(spark: SparkSession, folder: str, client=None, recruiter
     out_dir = out_dir or fresh_dir(spark, "parquet_marts")
     publish_parquet_marts(spark, folder, out_dir)
     return reports.overview(Models.published(spark, out_dir), client, recruiter, period, as_of)
+
+
+def dashboard_from_marts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the marts and answer the dashboard's other tabs from the published files alone.
+
+    A later session gets the same figures from ``out_dir`` with
+    ``reports.dashboard(Models.published(spark, out_dir))``.
+    """
+    out_dir = out_dir or fresh_dir(spark, "parquet_marts")
+    publish_parquet_marts(spark, folder, out_dir)
+    return reports.dashboard(Models.published(spark, out_dir))
+
+
+# ---------------------------------------------------------------- what happened when
+HISTORY_COLUMNS = ["Stage", "archived", "disqualified"]
+
+
+def candidate_history(m: Models) -> DataFrame:
+    """Every state of every candidate with its first and last day, kept as a table; see ``history.on_day``."""
+    return m._keep("candidate_history", lambda: history.validity(m.raw["candidate"], HISTORY_COLUMNS))
+
+
+def candidate_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each event beside its candidate as that candidate stood on the day of the event."""
+    m = models_for(spark, folder)
+    events = m.keyed_events.select(F.col("_id").alias("event_id"), "candidate_id", utc_day("date_created").alias("day"))
+    events = events.where("candidate_id IS NOT NULL AND day IS NOT NULL")
+    return history.events_with_candidate(events, candidate_history(m), HISTORY_COLUMNS)
+
+
+def active_per_day(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Active candidates on every past day, with those who became active and those who stopped."""
+    m = models_for(spark, folder)
+    return history.active_per_day(candidate_history(m), marts._date(as_of) or m.settings.as_of)
+
+
+def reply_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reply credited to the last message before it, with the hours it took."""
+    return journeys.credit_replies(models_for(spark, folder).event)
+
+
+def stage_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visit of a candidate to a stage, with its length, returns and skipped steps."""
+    return journeys.stage_visits(models_for(spark, folder).event)
+
+
+# ---------------------------------------------------------------- hiring and outreach analyses
+def hire_survival(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Share of candidates hired by each day per source, open applications included."""
+    return insights.hire_survival(models_for(spark, folder), marts._date(as_of))
+
+
+def hire_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """What each kind of outreach adds to hires."""
+    return insights.hire_attribution(models_for(spark, folder))
+
+
+def people_reached(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct people reached per month, client and recruiter, with subtotals."""
+    return insights.people_reached(insights.reach_sketches(models_for(spark, folder)))
+
+
+def recruiter_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Submissions, screens, hires and utilisation per recruiter and month."""
+    return insights.recruiter_trend(models_for(spark, folder))
+
+
+# ---------------------------------------------------------------- data quality
+def similar_people(spark: SparkSession, folder: str) -> DataFrame:
+    """People whose names differ by one typing error."""
+    m = models_for(spark, folder)
+    return similar_names.similar_people(m.talent, people.talent_identities(m.talent))
+
+
+def talent_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """City and country of each person, read from the free-text address."""
+    return places.talent_locations(models_for(spark, folder).talent_snapshot)
+
+
+def broken_references(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Which ids of the raw tables point nowhere; the rows with such ids are set aside."""
+    return integrity.check_references(models_for(spark, folder).raw, quarantine or fresh_dir(spark, "quarantine"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -415,6 +416,39 @@ def _mean_or_zero(e) -> F.Column:
     return F.coalesce(round_half_even(F.avg(e)), F.lit(0)).cast("int")
 
 
+# ---------------------------------------------------------------- all tabs in one table
+#: The reports behind the dashboard's tabs and the column that names a row of each.
+TAB_REPORTS = {
+    "open_job_stages": (lambda m: open_job_stages(m), "job_id"),
+    "job_health": (lambda m: job_health(open_job_stages(m), m.settings.idle_screens, m.settings.screens_per_hire),
+                   "job_id"),
+    "job_detail": (lambda m: job_detail(m), "job_id"),
+    "recruiter_performance": (lambda m: recruiter_performance(m), "user_id"),
+    "client_fill_rate": (lambda m: client_fill_rate(m), "client_id"),
+    "time_to_hire_monthly": (lambda m: time_to_hire_monthly(m), "month"),
+    "stage_durations": (lambda m: stage_durations(m), "step"),
+    "time_to_hire_kpis": (lambda m: time_to_hire_kpis(m), None),
+}
+
+
+def figures(report: DataFrame, name: str, item: str | None) -> DataFrame:
+    """A report's figures, one a row: ``report``, ``item``, ``detail`` (its column), ``value`` or ``text``."""
+    numbers = [c for c, t in report.dtypes if t in ("int", "bigint", "double") and c != "position"]
+    words = [c for c in report.columns if c in ("health", "band")]
+    none = F.lit(None)
+    cells = F.array(*[F.struct(F.lit(c).alias("detail"), F.col(c).cast("double").alias("value"),
+                               none.cast("string").alias("text")) for c in numbers],
+                    *[F.struct(F.lit(c).alias("detail"), none.cast("double").alias("value"), F.col(c).alias("text"))
+                      for c in words])
+    key = F.col(item) if item else none.cast("string")
+    return report.select(F.lit(name).alias("report"), key.alias("item"), F.inline(cells))
+
+
+def dashboard(m: Models) -> DataFrame:
+    """Every figure of the pipeline, recruiter, client, time-to-hire and jobs tabs."""
+    return reduce(DataFrame.unionByName, [figures(report(m), name, item) for name, (report, item) in TAB_REPORTS.items()])
+
+
 # ---------------------------------------------------------------- planned funnel analytics
 CONVERSION_STEPS = (
     ("Contacted", "date_contacted"), ("Recruiter Screen", "date_screen"), ("Screen Done", "date_screen_actual"),
