@@ -11,10 +11,12 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Turn = tuple[str, str]  # role, text
 Template = Callable[[list[Turn]], str]
@@ -29,6 +31,7 @@ PROBE = "\ue000\ue001\ue000"
 HISTORY = 256
 
 
+@lru_cache(maxsize=64)  # Growing histories ask for the same texts again.
 def escape(text: str) -> str:
     """Put a backslash into control strings, one more where there are some already."""
     return CONTROL.sub(r"\1\2\\\3", text)
@@ -52,11 +55,12 @@ def read_turns(formatted: str) -> list[Turn]:
     return [(unescape(role), unescape(text)) for role, text in TURN.findall(formatted)]
 
 
-def locate(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int]], bool]:
+def locate(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int, int] | None], bool]:
     """The formatted turns, where each text stands in them, and whether history stayed as it was.
 
     If a later turn changes what was rendered before, the positions of texts
-    before the change no longer hold, so no positions are given.
+    before the change no longer hold, so no positions are given.  A text that
+    the template leaves out has None.
     """
     rendered, places, kept = "", [], True
     for i, (role, text) in enumerate(turns):
@@ -64,9 +68,9 @@ def locate(turns: list[Turn], template: Template) -> tuple[str, list[tuple[int,
         kept = kept and longer.startswith(rendered)
         probe = template([*turns[:i], (role, PROBE)])
         start = probe.find(PROBE, len(rendered))
-        places.append((start, len(longer) - (len(probe) - start - len(PROBE))))
+        places.append(None if start < 0 else (start, len(longer) - (len(probe) - start - len(PROBE))))
         rendered = longer
-    return rendered, places if kept else [], kept
+    return rendered, places if kept else [None] * len(turns), kept
 
 
 def format_turns(turns: list[Turn], learn_from: str, template: Template) -> tuple[str, list[tuple[int, int]], bool]:
@@ -76,16 +80,16 @@ def format_turns(turns: list[Turn], learn_from: str, template: Template) -> tupl
     for i in range(0, len(turns), step):
         part = turns[i:i + step]
         text, places, kept = locate(part, template)
-        spans += [(size + a, size + b) for (a, b), (role, _) in zip(places, part) if role == learn_from]
+        spans += [(size + place[0], size + place[1]) for place, (role, _) in zip(places, part)
+                  if place and role == learn_from]
         parts.append(text)
         size, all_kept = size + len(text), all_kept and kept
     return "".join(parts), spans, all_kept
 
 
-def conversations_in(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[int | None, list[Turn]]]:
+def conversations_in(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str | None, list[Turn]]]:
     """Conversations from rows that are sorted by conversation, also across frames."""
-    rows = (row for f in frames for row in zip(f["conv_id"].astype(object).where(f["conv_id"].notna(), None),
-                                               f["role"].fillna(""), f["text"].fillna("")))
+    rows = (row for f in frames for row in zip(f["conv_id"], f["role"].fillna(""), f["text"].fillna("")))
     for conv_id, turns in groupby(rows, key=lambda row: row[0]):
         yield conv_id, [(role, text) for _, role, text in turns]
 
@@ -107,17 +111,20 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant",
     A conversation becomes one string and so has to fit one task; others
     stream past it.
     """
-    ordered = (turns.select("conv_id", "turn", "role", "text").repartition("conv_id")
+    # Ids pass through pandas as text, which keeps all their digits beside a missing one.
+    conv_type = turns.schema["conv_id"].dataType
+    ordered = (turns.select(F.col("conv_id").cast("string"), "turn", "role", "text").repartition("conv_id")
                .sortWithinPartitions("conv_id", "turn", "role", "text"))
 
     def run(frames):
         for conv_id, own in conversations_in(frames):
             text, spans, kept = format_turns(own, learn_from, template)
-            yield pd.DataFrame({"conv_id": pd.Series([conv_id], dtype="Int64"), "text": [text],
+            yield pd.DataFrame({"conv_id": pd.Series([conv_id], dtype=object), "text": [text],
                                 "learn": [[{"start": a, "end": b} for a, b in spans]], "history_kept": [kept]})
 
-    return ordered.mapInPandas(run, "conv_id long, text string, learn array<struct<start: long, end: long>>, "
-                                    "history_kept boolean")
+    found = ordered.mapInPandas(run, "conv_id string, text string, learn array<struct<start: long, end: long>>, "
+                                     "history_kept boolean")
+    return found.withColumn("conv_id", F.col("conv_id").cast(conv_type))
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
@@ -139,9 +146,10 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             columns = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
             yield pd.concat([f[["conv_id"]], pd.DataFrame(rows, columns=columns, index=f.index)], axis=1)
 
-    return formatted.select("conv_id", "text", "learn").mapInPandas(
-        run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
+    found = formatted.select(F.col("conv_id").cast("string"), "text", "learn").mapInPandas(
+        run, "conv_id string, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
              "formatted_chars long")
+    return found.withColumn("conv_id", F.col("conv_id").cast(formatted.schema["conv_id"].dataType))
 
 
 def _sha256(text: str) -> str:
