@@ -100,11 +100,22 @@ def test_union_shards_drift_and_broken_shard(spark, scratch):
     spark.createDataFrame([("r1", "a1", "b1")], "_id string, a string, b string").write.parquet(f"{scratch}/s1")
     spark.createDataFrame([("r2", "b2", 7), ("r2", "b2", 7)], "_id string, b string, c int").write.parquet(f"{scratch}/s2")
     spark.createDataFrame([("not parquet",)], "value string").write.text(f"{scratch}/s3")
-    res = scans.union_shards(spark, [f"{scratch}/s1", f"{scratch}/s2", f"{scratch}/s3"])
+    # One good and one damaged file.
+    spark.createDataFrame([("r4", "a4")], "_id string, a string").coalesce(1).write.parquet(f"{scratch}/s4")
+    with open(f"{_local(scratch)}/s4/part-99999.parquet", "wb") as f:
+        f.write(b"PAR1 cut off")
+    res = scans.union_shards(spark, [f"{scratch}/s{i}" for i in (1, 2, 3, 4)])
     assert sorted(res.table.columns) == ["_id", "a", "b", "c"]
     rows = sorted(tuple(r) for r in res.table.select("_id", "a", "b", "c").collect())
     assert rows == [("r1", "a1", "b1", None), ("r2", None, "b2", "7"), ("r2", None, "b2", "7")]
-    assert [s for s, _ in res.skipped] == [f"{scratch}/s3"]
+    assert [s for s, _ in res.skipped] == [f"{scratch}/s3", f"{scratch}/s4"]
+
+
+def test_union_shards_turns_drifting_and_nested_columns_into_text(spark, scratch):
+    spark.createDataFrame([("r1", ["x", "y"])], "_id string, `Linked Jobs` array<string>").write.parquet(f"{scratch}/s1")
+    spark.createDataFrame([("r2", "z")], "_id string, Linked_Jobs string").write.parquet(f"{scratch}/s2")
+    res = scans.union_shards(spark, [f"{scratch}/s1", f"{scratch}/s2"])
+    assert sorted(map(tuple, res.table.collect())) == [("r1", '["x","y"]'), ("r2", "z")]
 
 
 def test_read_eras_is_a_multiset_union(spark, scratch):
@@ -214,5 +225,6 @@ def test_csv_columns_are_matched_by_name_in_every_file(spark, scratch):
     for name, text in (("a.csv", '_id,Content\n1,x\n'), ("b.csv", 'Content,_id\ny,2\n')):
         with open(f"{folder}/{name}", "w") as f:
             f.write(text)
-    scan = scans.scan_csv(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"], text_schema(["_id", "Content"]))
-    assert sorted(tuple(r) for r in scan.rows.collect()) == [("1", "x"), ("2", "y")]
+    for path in ([f"{scratch}/a.csv", f"{scratch}/b.csv"], scratch):
+        scan = scans.scan_csv(spark, path, text_schema(["_id", "Content"]))
+        assert sorted(tuple(r) for r in scan.rows.collect()) == [("1", "x"), ("2", "y")]
