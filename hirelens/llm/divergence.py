@@ -12,8 +12,8 @@ from pyspark.sql.window import Window
 
 from hirelens.session import fresh_dir, materialize
 
-#: A term is a run of letters: A to Z, a to z and everything outside ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What stands between terms: ASCII characters other than letters.
+BETWEEN = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Stands between the language and the term of a vocabulary entry; terms never contain it.
 MARK = "\u0000"
 #: Documents in which a term must occur.
@@ -30,8 +30,9 @@ def document_terms(docs: DataFrame) -> DataFrame:
     """``lang``, ``source`` and the ``terms`` of each document, each term behind its language."""
     text, lang, source = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("text", "lang", "source"))
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    found = docs.select(text, lang, source).select("lang", "source", F.regexp_extract_all(
-        lower, F.lit(TERM), F.lit(0)).alias("terms"))
+    # Splitting takes a fraction of the time of extracting all matches.
+    found = docs.select(text, lang, source).select("lang", "source", F.array_remove(
+        F.split(lower, BETWEEN), "").alias("terms"))
     return found.withColumn("terms", F.transform("terms", lambda t: F.concat("lang", F.lit(MARK), t)))
 
 
