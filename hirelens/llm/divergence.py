@@ -31,8 +31,7 @@ def document_terms(docs: DataFrame) -> DataFrame:
     text, lang, source = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("text", "lang", "source"))
     lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     # Splitting takes a fraction of the time of extracting all matches.
-    found = docs.select(text, lang, source).select("lang", "source", F.array_remove(
-        F.split(lower, BETWEEN), "").alias("terms"))
+    found = docs.select(text, lang, source).select("lang", "source", F.split(lower, BETWEEN).alias("terms"))
     return found.withColumn("terms", F.transform("terms", lambda t: F.concat("lang", F.lit(MARK), t)))
 
 
@@ -63,7 +62,8 @@ def term_counts(terms: DataFrame, slices: int) -> DataFrame:
         part = sums.join(entries, "index").select(
             F.expr(f"left(entry, length(entry) - length(substring_index(entry, '{MARK}', -1)) - 1)").alias("lang"),
             "source", F.substring_index("entry", MARK, -1).alias("term"), "count")
-        part = materialize(part, fresh_dir(spark, "term_counts"))
+        # What splitting leaves before the first term and after the last one is empty.
+        part = materialize(part.where("term != ''"), fresh_dir(spark, "term_counts"))
         parts = part if parts is None else parts.unionByName(part)
     return parts
 
