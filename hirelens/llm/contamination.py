@@ -32,8 +32,8 @@ ENOUGH, OF = 4, 5
 STRETCH = 13
 #: Places by which a word may be off, as words after an inserted or left-out one are.
 DRIFT = 1
-#: Size of the filter that seeds pass before they are joined, in 64-bit words: one for every four seeds, so that about
-#: one other seed in sixteen passes by chance, within these limits.  And seeds broadcast at most.
+#: Size of the filter that seeds pass before they are joined, in 64-bit words: at least one for every seed, so that no
+#: more than one other seed in 64 passes by chance, within these limits.  And seeds broadcast at most.
 FILTER_WORDS, BROADCAST_SEEDS = (1 << 12, 1 << 18), 5_000_000
 
 
@@ -148,7 +148,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFram
     known, masks = _benchmark_seeds(items)
     known = materialize(known, fresh_dir(spark, "benchmark-seeds"))
     n_known = known.count()
-    size = min(max(FILTER_WORDS[0], 1 << (n_known // 4).bit_length()), FILTER_WORDS[1])
+    size = min(max(FILTER_WORDS[0], 1 << n_known.bit_length()), FILTER_WORDS[1])
     slot = lambda seed: F.shiftrightunsigned(seed, 6).bitwiseAND(size - 1).cast("int")
     bit = lambda seed: seed.bitwiseAND(63).cast("int")
     bits = dict(known.groupBy(slot(F.col("seed")).alias("slot")).agg(
@@ -163,7 +163,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFram
     placed = F.filter(F.transform("seeds", lambda s, i: F.when(
         F.getbit(F.get(passing, slot(s)), bit(s)) == 1, F.struct(i.alias("n"), s.alias("seed")))), F.isnotnull)
     rows = own.select("key", "size", F.explode(placed).alias("s")).select(
-        "key", (F.col("s.n") % F.col("size")).alias("at"), "s.seed").distinct()
+        "key", (F.col("s.n") % F.col("size")).alias("at"), "s.seed")
     hits = rows.join(F.broadcast(known) if n_known <= BROADCAST_SEEDS else known, "seed").select(
         "key", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
     # All that a text is compared with comes together, so that it is split once.
