@@ -29,6 +29,8 @@ TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>\n", re.S)
 PROBE = "\ue000\ue001\ue000"
 #: Turns rendered as one history by templates that format each turn by itself, so that work grows with the length.
 HISTORY = 256
+#: Formatted text and conversations handed back to Spark at once.
+FRAME_CHARS, FRAME_ROWS = 4_000_000, 1_000
 
 
 @lru_cache(maxsize=64)  # Growing histories ask for the same texts again.
@@ -117,10 +119,18 @@ def format_conversations(turns: DataFrame, learn_from: str = "assistant",
                .sortWithinPartitions("conv_id", "turn", "role", "text"))
 
     def run(frames):
+        rows, size = [], 0
         for conv_id, own in conversations_in(frames):
             text, spans, kept = format_turns(own, learn_from, template)
-            yield pd.DataFrame({"conv_id": pd.Series([conv_id], dtype=object), "text": [text],
-                                "learn": [[{"start": a, "end": b} for a, b in spans]], "history_kept": [kept]})
+            rows.append((conv_id, text, [{"start": a, "end": b} for a, b in spans], kept))
+            size += len(text)
+            if size >= FRAME_CHARS or len(rows) >= FRAME_ROWS:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, size = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
+
+    columns = ["conv_id", "text", "learn", "history_kept"]
 
     found = ordered.mapInPandas(run, "conv_id string, text string, learn array<struct<start: long, end: long>>, "
                                      "history_kept boolean")
