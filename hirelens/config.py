@@ -48,6 +48,8 @@ class Settings:
     # Caps of the newest-records extract: applications and people, then outreach messages.
     newest_n: int = 50_000
     newest_messages_n: int = 10_000
+    # People without activity for so many months are forgotten.
+    retention_months: int = 24
 
 
 DEFAULT_SETTINGS = Settings()

@@ -846,6 +846,46 @@ FROM (SELECT DISTINCT * FROM {table})"""
 
 BROKEN_REFERENCES_SQL = " UNION ALL ".join(map(_reference_counts, _REFERENCES))
 
+PURGE_INACTIVE_PEOPLE_SQL = f"""
+WITH RECURSIVE {MODEL_CTES},
+people AS MATERIALIZED (SELECT talent_id, linkedin_link, LinkedinMainID, main_email FROM m_talent),
+linked AS MATERIALIZED (
+  SELECT a.talent_id AS a, b.talent_id AS b FROM people a JOIN people b ON a.linkedin_link = b.linkedin_link AND a.linkedin_link <> ''
+  UNION SELECT a.talent_id, b.talent_id FROM people a JOIN people b USING (LinkedinMainID) WHERE LinkedinMainID <> ''
+  UNION SELECT a.talent_id, b.talent_id FROM people a JOIN people b USING (main_email) WHERE main_email <> ''),
+reached AS (SELECT talent_id AS a, talent_id AS b FROM people
+            UNION SELECT r.a, l.b FROM reached r JOIN linked l ON l.a = r.b),
+person AS MATERIALIZED (SELECT a AS talent_id, min(b) AS person_id FROM reached GROUP BY a),
+application AS MATERIALIZED (
+  SELECT DISTINCT c._id AS candidate_id, person_id FROM candidate c JOIN person ON talent_id = c.Talent AND c.Talent <> ''),
+owned AS (
+  SELECT person_id, t.Created_Date AS c, t.Modified_Date AS m FROM talent t JOIN person ON talent_id = t._id
+  UNION ALL SELECT person_id, e.Created_Date, e.Modified_Date FROM talent_email e JOIN person ON talent_id = e.talent AND e.talent <> ''
+  UNION ALL SELECT person_id, c.Created_Date, c.Modified_Date FROM candidate c JOIN person ON talent_id = c.Talent AND c.Talent <> ''
+  UNION ALL SELECT person_id, e.Created_Date, e.Modified_Date FROM hiring_event e JOIN person ON talent_id = e.talent AND e.talent <> ''
+  UNION ALL SELECT person_id, e.Created_Date, e.Modified_Date FROM hiring_event e JOIN application ON candidate_id = e.Candidate AND e.Candidate <> ''
+  UNION ALL SELECT person_id, s.Created_Date, s.Modified_Date FROM screen_note s JOIN application ON candidate_id = s.candidate AND s.candidate <> ''),
+idle AS MATERIALIZED (
+  SELECT person_id FROM owned GROUP BY person_id
+  HAVING greatest(max(try_cast(c AS TIMESTAMPTZ)), max(try_cast(m AS TIMESTAMPTZ))) < TIMESTAMPTZ '2024-07-15 00:00:00+00'),
+idle_talent AS MATERIALIZED (SELECT talent_id FROM person SEMI JOIN idle USING (person_id)),
+idle_application AS MATERIALIZED (SELECT candidate_id FROM application SEMI JOIN idle USING (person_id)),
+judged AS MATERIALIZED (
+  SELECT duxsoupMessage, Nylas_email, coalesce(talent <> '' AND talent IN (FROM idle_talent), false)
+    OR coalesce(Candidate <> '' AND Candidate IN (FROM idle_application), false) AS gone FROM hiring_event),
+named AS MATERIALIZED (
+  SELECT id, bool_and(gone) AS gone FROM (SELECT duxsoupMessage AS id, gone FROM judged UNION ALL SELECT Nylas_email, gone FROM judged)
+  WHERE id <> '' GROUP BY id),
+marked AS (
+  SELECT 'talent' AS table_name, _id IN (FROM idle_talent) AS gone FROM talent
+  UNION ALL SELECT 'talent_email', talent <> '' AND talent IN (FROM idle_talent) FROM talent_email
+  UNION ALL SELECT 'candidate', Talent <> '' AND Talent IN (FROM idle_talent) FROM candidate
+  UNION ALL SELECT 'hiring_event', gone FROM judged
+  UNION ALL SELECT 'screen_note', candidate <> '' AND candidate IN (FROM idle_application) FROM screen_note
+  UNION ALL SELECT 'outreach_message', _id IN (SELECT id FROM named WHERE gone) FROM outreach_message)
+SELECT table_name, count(*) AS before, count_if(gone) AS removed, count(*) - count_if(gone) AS kept
+FROM marked GROUP BY table_name"""
+
 
 STATEMENTS = {
     "candidate_snapshot": CANDIDATE_SNAPSHOT_SQL,
@@ -939,4 +979,5 @@ STATEMENTS = {
     "recruiter_trend": RECRUITER_TREND_SQL,
     "talent_locations": TALENT_LOCATIONS_SQL,
     "broken_references": BROKEN_REFERENCES_SQL,
+    "purge_inactive_people": PURGE_INACTIVE_PEOPLE_SQL,
 }

@@ -7,6 +7,7 @@ tables of a folder are built once and shared by every query on it.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from hirelens.functions import month_label, utc_day, utc_ts
 from hirelens.operators import events as ev_ops
 from hirelens.operators import history, incremental, journeys, people, places, similar_names, stages
 from hirelens.operators.keys import latest_by_key
-from hirelens.plans import comparison, insights, integrity, marts, publish, refresh, reports
+from hirelens.plans import comparison, insights, integrity, marts, publish, refresh, reports, retention
 from hirelens.plans.models import MODEL_TABLES, Models
 from hirelens.session import fresh_dir, lasting_dir, materialize, run_dir
 from hirelens.sources import sinks
@@ -699,3 +700,14 @@ def talent_locations(spark: SparkSession, folder: str) -> DataFrame:
 def broken_references(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Which ids of the raw tables point nowhere; the rows with such ids are set aside."""
     return integrity.check_references(models_for(spark, folder).raw, quarantine or fresh_dir(spark, "quarantine"))
+
+
+def purge_inactive_people(spark: SparkSession, folder: str, as_of: dt.date | None = None,
+                          out_dir: str | None = None) -> DataFrame:
+    """Rows kept and removed per table when everyone without recent activity is forgotten.
+
+    The tables without them are written to ``out_dir``, or to a new folder.
+    """
+    m = models_for(spark, folder)
+    return retention.purge_inactive(m.raw, people.talent_identities(m.talent), as_of or m.settings.as_of,
+                                    m.settings.retention_months, out_dir or fresh_dir(spark, "purged-tables"))
