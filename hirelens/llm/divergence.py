@@ -78,30 +78,29 @@ def _distance(p: str, q: str) -> str:
     return f"(({p} - {q}) * ({p} - {q})) div {q}"
 
 
-def _pair_values(counts: DataFrame, groups: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``item`` and ``value`` of every two different sources of a language.
+def _pair_values(counts: DataFrame, users: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id``, ``item`` and ``value`` of every two different sources of a language.
 
     Only terms that both sources use are looked at one by one.  Terms that one
     of them lacks have that source's least share ``p0``, so they are summed by
     how often the other uses them.
     """
-    other = groups.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"))
-    pairs = groups.join(other, "lang").where("source != item").select("lang", "source", "item", "p0", "q0", "kept")
-    base = pairs.select("lang", "source", "item", F.expr(f"kept * ({_distance('p0', 'q0')})").alias("value"))
-    by_share = counts.groupBy("lang", "source", "p").agg(F.count("*").alias("terms"))
-    mine = pairs.join(by_share, ["lang", "source"]).select("lang", "source", "item", F.expr(
+    other = groups.select("lang", F.col("id").alias("item_id"), F.col("source").alias("item"), F.col("p0").alias("q0"))
+    pairs = groups.join(other, "lang").where("id != item_id").select("id", "item_id", "item", "p0", "q0", "kept")
+    base = pairs.select("id", "item_id", F.expr(f"kept * ({_distance('p0', 'q0')})").alias("value"))
+    by_share = counts.groupBy("id", "p").agg(F.count("*").alias("terms"))
+    mine = pairs.join(by_share, "id").select("id", "item_id", F.expr(
         f"terms * ({_distance('p', 'q0')} - {_distance('p0', 'q0')})").alias("value"))
-    theirs = pairs.join(by_share.select("lang", F.col("source").alias("item"), F.col("p").alias("q"), "terms"),
-                        ["lang", "item"]).select("lang", "source", "item", F.expr(
-                            f"terms * ({_distance('p0', 'q')} - {_distance('p0', 'q0')})").alias("value"))
-    users = counts.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", "p0")).alias("users"))
-    both = (users.where("size(users) > 1").select("lang", "users", F.inline("users"))
-            .select("lang", "source", "p", "p0", F.explode("users").alias("o")).where("source != o.source")
-            .select("lang", "source", F.col("o.source").alias("item"), F.expr(
+    theirs = pairs.join(by_share.select(F.col("id").alias("item_id"), F.col("p").alias("q"), "terms"), "item_id").select(
+        "id", "item_id", F.expr(f"terms * ({_distance('p0', 'q')} - {_distance('p0', 'q0')})").alias("value"))
+    both = (users.where("size(users) > 1").select("users", F.inline("users"))
+            .select("id", "p", "p0", F.explode("users").alias("o")).where("id != o.id")
+            .select("id", F.col("o.id").alias("item_id"), F.expr(
                 f"{_distance('p', 'o.p')} - {_distance('p', 'o.p0')} - {_distance('p0', 'o.p')} "
                 f"+ {_distance('p0', 'o.p0')}").alias("value")))
     rows = base.unionByName(mine).unionByName(theirs).unionByName(both)
-    return rows.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    return (rows.groupBy("id", "item_id").agg(F.sum("value").alias("value"))
+            .join(pairs.select("id", "item_id", "item"), ["id", "item_id"]).select("id", "item", "value"))
 
 
 def source_divergence(docs: DataFrame, vocabulary_terms: int = VOCABULARY_TERMS) -> DataFrame:
@@ -133,18 +132,24 @@ def source_divergence(docs: DataFrame, vocabulary_terms: int = VOCABULARY_TERMS)
     groups = (terms.select("lang", "source").distinct().join(langs, "lang", "left")
               .join(totals, ["lang", "source"], "left").na.fill(0, ["kept", "lang_total", "total"])
               # A language without terms has no shares; any will do for its pairs.
-              .withColumn("p0", F.when(F.col("kept") > 0, _share("0", "total", "kept")).otherwise(1)))
+              .withColumn("p0", F.when(F.col("kept") > 0, _share("0", "total", "kept")).otherwise(1))
+              # Numbers stand for the sources from here on, as comparing names takes longer.
+              .withColumn("id", F.monotonically_increasing_id()))
     groups = materialize(groups, fresh_dir(docs.sparkSession, "sources"))
-    counts = materialize(counts.join(groups, ["lang", "source"]).withColumn("p", _share("count", "total", "kept")),
-                         fresh_dir(docs.sparkSession, "shares"))
-    pairs = _pair_values(counts, groups).withColumn("part", F.lit("pair"))
-    told = (counts.join(whole, ["lang", "term"]).withColumn("q", _share("lang_count", "lang_total", "kept"))
-            .where("p > q").select("lang", "source", F.col("term").alias("item"),
-                                   F.expr(_distance("p", "q")).alias("value")))
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
+    counts = counts.join(groups, ["lang", "source"]).withColumn("p", _share("count", "total", "kept"))
+    users = materialize(
+        counts.groupBy("lang", "term").agg(
+            F.collect_list(F.struct("id", "p", "p0")).alias("users"), F.sum("count").alias("lang_count"),
+            F.first("lang_total").alias("lang_total"), F.first("kept").alias("kept"))
+        .select("term", "users", _share("lang_count", "lang_total", "kept").alias("q")),
+        fresh_dir(docs.sparkSession, "shares"))
+    shares = users.select("term", "q", F.inline("users"))
+    pairs = _pair_values(shares, users, groups).withColumn("part", F.lit("pair"))
+    told = shares.where("p > q").select("id", F.col("term").alias("item"), F.expr(_distance("p", "q")).alias("value"))
+    order = Window.partitionBy("id").orderBy(F.desc("value"), "item")
     told = told.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= TOP_TERMS)
     rows = pairs.withColumn("rank", F.row_number().over(order)).unionByName(told.withColumn("part", F.lit("term")))
-    return rows.select("lang", "source", "part", "item", "value", "rank")
+    return rows.join(groups.select("id", "lang", "source"), "id").select("lang", "source", "part", "item", "value", "rank")
 
 
 #: The same result in plain SQL, over a view ``documents``.
