@@ -9,8 +9,9 @@ anchor have to be compared:
 * Segments that are equal as a whole are recognised by their hash; all but the
   earliest are repeats.
 * Segments that differ but share an anchor are compared by a suffix array over
-  their bytes, taken in blocks of eight that are aligned to the anchor.  Block
-  strings that it finds twice or more lead to the repeated strings around them.
+  their bytes, taken in blocks of eight that are aligned to the anchor.
+  Neighbouring suffixes with a long common beginning are the repeats; only the
+  few bytes beside their whole blocks are compared one by one.
 """
 
 from __future__ import annotations
@@ -108,20 +109,24 @@ def _runs(doc: np.ndarray, place: np.ndarray, size: np.ndarray) -> tuple[np.ndar
     return doc[first], place[first], end[last] - place[first]
 
 
-def _earliest(key: np.ndarray, content: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The rows that have a key and content first, in that order, and the rows that have them again.
+def _earliest(doc: np.ndarray, place: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows that are equal in ``same``: the first by document and place, and the later ones.
 
-    Of rows that are equal in all four, as repeated documents give them, one counts.
+    They come in the order of ``same``, its last column first.  Rows that are
+    equal in all columns, as repeated documents give them, count as one.
     """
-    order = np.lexsort((place, doc, content, key))
-    change = [np.r_[True, v[order][1:] != v[order][:-1]][:len(order)] for v in (key, content, doc, place)]
-    new = change[0] | change[1]
-    return order[new], order[~new & (change[2] | change[3])]
+    order = np.lexsort((place, doc, *same))
+
+    def changed(*columns: np.ndarray) -> np.ndarray:
+        return np.any([np.r_[True, v[order][1:] != v[order][:-1]][:len(order)] for v in columns], axis=0)
+
+    new = changed(*same)
+    return order[new], order[~new & changed(doc, place)]
 
 
 def _repeated(table: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarray], tuple[np.ndarray, ...]]:
     """The earliest of equal segments, sorted by anchor, and the parts that the others cover."""
-    first, later = _earliest(*(table[c] for c in ("key", "content", "doc", "place")))
+    first, later = _earliest(*(table[c] for c in ("doc", "place", "content", "key")))
     return ({c: v[first] for c, v in table.items()}, _runs(*(table[c][later] for c in ("doc", "place", "size"))))
 
 
@@ -182,9 +187,9 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               for n, c in columns})
 
 
-def repeated_parts(key: np.ndarray, doc: np.ndarray, place: np.ndarray, anchor_at: np.ndarray,
+def repeated_parts(doc: np.ndarray, place: np.ndarray, anchor_at: np.ndarray,
                    pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(doc, place, size) of the strings in some pieces that stand earlier in another piece with its anchor."""
+    """(doc, place, size) of the strings in some pieces that stand earlier in another piece."""
     sizes = np.array([len(p) for p in pieces])
     skipped = anchor_at % BLOCK
     blocks = (sizes - skipped) // BLOCK
@@ -198,25 +203,33 @@ def repeated_parts(key: np.ndarray, doc: np.ndarray, place: np.ndarray, anchor_a
     text[-1] = 0
     order = np.array(suffix_array(text.tolist()))
 
-    # Suffixes with the same BLOCKS first blocks are neighbours.
+    # Suffixes whose common beginning has BLOCKS blocks are neighbours and get one number.
     left = np.zeros(len(text), np.int64)
     left[inside] = (np.repeat(first + blocks, blocks) - np.flatnonzero(inside))
     order = order[left[order] >= BLOCKS]
     alike = np.ones(max(len(order) - 1, 0), bool)
     for i in range(BLOCKS):
         alike &= text[order[1:] + i] == text[order[:-1] + i]
+    number = np.zeros(len(text), np.int64)
+    number[order] = np.cumsum(np.r_[True, ~alike])[:len(order)]
     found = np.zeros(len(text), bool)
     found[order[1:][alike]] = found[order[:-1][alike]] = True
 
     # Around each such block string: the strings of LENGTH bytes that begin less than a block before it.
     spot = np.flatnonzero(found)
     piece = np.searchsorted(first, spot, side="right") - 1
-    begin = (skipped[piece] + BLOCK * (spot - first[piece]))[:, None] - np.arange(BLOCK)
+    lead = np.arange(BLOCK)
+    begin = (skipped[piece] + BLOCK * (spot - first[piece]))[:, None] - lead
     fits = (begin >= 0) & (begin + LENGTH <= sizes[piece][:, None])
+    inner = (number[spot][:, None] * BLOCK + lead)[fits]
     piece, begin = np.broadcast_to(piece[:, None], begin.shape)[fits], begin[fits]
-    offset = np.cumsum(sizes) - sizes
-    hashes = Hashes(np.frombuffer(b"".join(pieces), np.uint8)).of(offset[piece] + begin, offset[piece] + begin + LENGTH)
-    _, again = _earliest(key[piece], hashes, doc[piece], place[piece] + begin)
+    if not len(piece):
+        return piece, piece, piece
+    # They are equal if their block strings have one number and the few bytes on both sides agree.
+    windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(pieces), np.uint8), BLOCK)
+    at = (np.cumsum(sizes) - sizes)[piece] + begin
+    outer = [windows[at + i].view(np.uint64)[:, 0] for i in (0, LENGTH - 2 * BLOCK, LENGTH - BLOCK)]
+    _, again = _earliest(doc[piece], place[piece] + begin, *outer, inner)
     piece, begin = piece[again], begin[again]
     return _runs(doc[piece], place[piece] + begin, np.full(len(piece), LENGTH))
 
@@ -224,7 +237,7 @@ def repeated_parts(key: np.ndarray, doc: np.ndarray, place: np.ndarray, anchor_a
 def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeats within the pieces of each anchor; several anchors go into one suffix array."""
     def parts(f: pd.DataFrame) -> pd.DataFrame:
-        found = repeated_parts(*(f[c].to_numpy() for c in ("key", "doc", "place", "anchor_at")), f["bytes"].tolist())
+        found = repeated_parts(*(f[c].to_numpy() for c in ("doc", "place", "anchor_at")), f["bytes"].tolist())
         return pd.DataFrame(dict(zip(("doc", "place", "size"), found)))
 
     held, size = [], 0
