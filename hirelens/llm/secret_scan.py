@@ -1,20 +1,21 @@
 """Finding secrets in texts by many rules, most of which few texts have to be read for.
 
-An index has the texts in which each trigram occurs that some rule needs.
-Every rule's regular expression gives a query on trigrams, and only texts that
-satisfy it are searched with the expression itself.  Rules that need no
+An index lists the texts in which each trigram occurs that some rule needs.
+Every rule's regular expression gives a query on trigrams.  It is answered by
+intersecting and uniting their lists, and only the texts that are left are
+searched with the expression itself.  Rules that need no
 trigram are applied to every text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.llm.trigrams import Query, trigram_query
+from hirelens.llm.trigrams import trigram_query
 from hirelens.session import fresh_dir, materialize
 
 
@@ -43,26 +44,52 @@ MORE_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
 )
 RULES = BASE_RULES + MORE_RULES
+#: Postings in one part of the index, about.
+PART_POSTINGS = 1_000_000
+#: Tasks that share the copies of one text.
+SPREAD = 16
 SPAN = "array<struct<start: int, kind: int, end: int>>"
 
 
-def _holds(query: Query, trigrams: Column) -> Column:
-    """Whether a text with these trigrams may match."""
-    has = lambda alternative: reduce(Column.__and__, [F.array_contains(trigrams, t) for t in sorted(alternative)])
-    return reduce(Column.__and__, [reduce(Column.__or__, map(has, clause)) for clause in query])
+def _joined(items: Column, value: Callable[[Column], Column], join: Callable[[Column, Column], Column]) -> Column:
+    """The posting lists that ``value`` gives for some items, joined up."""
+    return F.aggregate(F.slice(items, 2, F.size(items)), value(items[0]), lambda keys, item: join(keys, value(item)))
+
+
+def _matching(query: Column, lists: Column) -> Column:
+    """The texts that satisfy a query, from the posting lists of one part of the index."""
+    listed = lambda trigram: F.coalesce(lists[trigram], F.array().cast("array<bigint>"))
+    alternative = lambda trigrams: _joined(trigrams, listed, F.array_intersect)
+    clause = lambda alternatives: _joined(alternatives, alternative, F.array_union)
+    return _joined(query, clause, F.array_intersect)
+
+
+def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
+    """Posting lists: ``part``, ``trigram`` and ``keys``, the hashes of the part's texts that hold it.
+
+    Texts are dealt to parts by their hash, so that copies count once and no
+    list outgrows a task.
+    """
+    lower = docs.select(F.xxhash64("text").alias("key"), F.lower("text").alias("lower"))
+    found = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(t)), t) for t in trigrams]))
+    postings = materialize(lower.select("key", F.explode(found).alias("trigram")),
+                           fresh_dir(docs.sparkSession, "trigram-postings"))
+    parts = postings.count() // PART_POSTINGS + 1
+    return postings.groupBy(F.pmod("key", F.lit(parts)).alias("part"), "trigram").agg(
+        F.collect_set("key").alias("keys"))
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """``key`` (a hash of the text) and ``rules``, the places of the indexed rules that may match it."""
     queries = {i: q for i, r in enumerate(rules) if (q := trigram_query(r.pattern))}
     needed = sorted({t for q in queries.values() for clause in q for alternative in clause for t in alternative})
-    lower = docs.select(F.xxhash64("text").alias("key"), F.lower("text").alias("lower"))
-    found = F.array_compact(F.array(*[F.when(F.contains("lower", F.lit(t)), t) for t in needed]))
-    postings = materialize(lower.select("key", F.explode(found).alias("trigram")),
-                           fresh_dir(docs.sparkSession, "trigram-index"))
-    held = postings.groupBy("key").agg(F.collect_set("trigram").alias("trigrams"))
-    passed = F.array_compact(F.array(*[F.when(_holds(q, F.col("trigrams")), i) for i, q in queries.items()]))
-    return held.select("key", passed.alias("rules")).where(F.size("rules") > 0)
+    lists = trigram_index(docs, needed).groupBy("part").agg(
+        F.map_from_entries(F.collect_list(F.struct("trigram", "keys"))).alias("lists"))
+    asked = F.array(*[F.struct(F.lit(i).alias("rule"), F.lit([[sorted(a) for a in clause] for clause in q]).alias("query"))
+                      for i, q in queries.items()])
+    return (lists.select("lists", F.inline(asked))
+            .select("rule", F.explode(_matching(F.col("query"), F.col("lists"))).alias("key"))
+            .groupBy("key").agg(F.collect_set("rule").alias("rules")))
 
 
 def _spans(text: Column, place: int, rule: Rule) -> Column:
@@ -96,9 +123,11 @@ def find_secrets(docs: DataFrame, keep: list[str], rules: tuple[Rule, ...] = RUL
     its rule as kind; they are ordered by start, then kind.  NULL and empty
     texts have none.  Repeated rows all stay.
     """
-    indexed = candidates(docs, rules).withColumnRenamed("key", "found_key")
-    rows = docs.select(F.struct(*keep).alias("doc"), "text", F.xxhash64("text").alias("key"))
-    joined = rows.join(indexed, F.col("key") == F.col("found_key"), "left")
+    indexed = candidates(docs, rules).select(F.col("key").alias("found_key"), "rules", F.explode(
+        F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("found_share"))
+    rows = docs.select(F.struct(*keep).alias("doc"), "text", F.xxhash64("text").alias("key"),
+                       F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).alias("share"))
+    joined = rows.join(indexed, (F.col("key") == F.col("found_key")) & (F.col("share") == F.col("found_share")), "left")
     text = F.col("text")
     spans = [_spans(text, i, r) if not trigram_query(r.pattern) else
              F.when(F.array_contains("rules", i), _spans(text, i, r)) for i, r in enumerate(rules)]
