@@ -2,7 +2,8 @@
 
 The pattern is read piece by piece.  Pieces with few possible strings are
 joined up; where anything may follow, what has been joined becomes a clause:
-one of these strings must occur.  A string is looked for by its trigrams.
+one of these strings must occur.  A string is looked for by trigrams that
+cover it side by side.
 """
 
 from __future__ import annotations
@@ -61,4 +62,5 @@ def trigram_query(pattern: str) -> Query:
     whole = _strings(parser.parse(pattern), clauses)
     if whole and min(map(len, whole)) >= 3:
         clauses.append(whole)
-    return [[frozenset(s[i:i + 3] for i in range(len(s) - 2)) for s in sorted(clause)] for clause in clauses]
+    return [[frozenset(s[i:i + 3] for i in (*range(0, len(s) - 2, 3), len(s) - 3)) for s in sorted(clause)]
+            for clause in clauses]
