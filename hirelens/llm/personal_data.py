@@ -1,16 +1,17 @@
 """Finding personal data in texts, also where it is disguised.
 
 Plain addresses and numbers are found by pattern.  Disguised ones are first
-rewritten: look-alike letters and digits from other scripts, spelled-out
-digits ("five five five") and written-out signs ("name [at] host dot org")
-become the characters they stand for.  Every rewrite keeps where it came from,
-so what the patterns find in the rewritten text is reported at its place in
-the source.
+rewritten: look-alike letters and digits, spelled-out digits ("five five five")
+and written-out signs ("name [at] host dot org") become the characters they
+stand for, and characters without width go.  Every rewrite keeps where it came
+from, so what the patterns find in the rewritten text is reported at its place
+in the source.
 """
 
 from __future__ import annotations
 
 import bisect
+import functools
 import hashlib
 import re
 import unicodedata
@@ -30,10 +31,10 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
-#: Letters of other scripts that look like Latin ones, in pairs.
+#: Letters that look like Latin ones and have no common form with them, in pairs: Cyrillic, Greek, Armenian, Latin.
 LOOKALIKES = dict(zip(
-    "аеорсухіјѕԁһӏАВЕКМНОРСТХІЈЅαορνικτΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
-    "aeopcyxijsdhlABEKMHOPCTXIJSaopviktABEZHIKMNOPTYX"))
+    "аеорсухіјѕԁһӏԛԝѵԍґгпАВЕКМНОРСТХУІЈЅԌԚԜ" "αορνικτυγωΑΒΕΖΗΙΚΜΝΟΡΤΥΧϹϳ" "օսհոցզԼՕՍՏ" "ıɑɡɩʟɪƖǀℓ",
+    "aeopcyxijsdhlqwvgrrnABEKMHOPCTXYIJSGQW" "aopviktuywABEZHIKMNOPTYXCj" "ouhngqLOUS" "iagililll"))
 #: Digits as words in English, German, French and Spanish.
 DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7",
@@ -49,12 +50,6 @@ _DIGIT = r"\b(?:" + "|".join(DIGIT_WORDS) + r")\b"
 SPELLED_PART = re.compile(r"[^\W\d_]+")
 _AT, _DOT = r"(?:at|arroba|arobase|ät)", r"(?:dot|punkt|point|punto)"
 _OPEN, _CLOSE = r"\s?[\[({<]\s?", r"\s?[\])}>]\s?"
-_NAME = r"[A-Za-z0-9-]+"
-#: One address whose signs may be written out, in brackets or between spaces.
-WRITTEN = re.compile(
-    rf"[A-Za-z0-9_%+-]+(?:(?:\.|{_OPEN}{_DOT}{_CLOSE}|\s{_DOT}\s)[A-Za-z0-9_%+-]+){{0,4}}"
-    rf"(?P<at>@|{_OPEN}(?:{_AT}|@){_CLOSE}|\s{_AT}\s|\s@\s)"
-    rf"{_NAME}(?:(?:\.|{_OPEN}(?:{_DOT}|\.){_CLOSE}|\s{_DOT}\s){_NAME}){{1,5}}", re.I)
 _WRITTEN_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_CLOSE}|\s{_DOT}\s)"
 _NUMBER = rf"(?:[0-9]++|{_DIGIT})"
 #: Numbers and digit words side by side, also with written-out dots between them, with "plus" if it is before them.
@@ -65,13 +60,14 @@ NUMBER_PARTS = re.compile(
 DOTTED = re.compile(rf"[0-9]{_WRITTEN_DOT}[0-9]", re.I)
 #: Digits by which a number has to be longer than a plain one within it: a word like "one" may just follow it.
 LONGER = 4
-SIGNS = re.compile(rf"(?P<at>{_OPEN}(?:{_AT}|@){_CLOSE}|\s{_AT}\s|\s@\s)"
-                   rf"|(?P<dot>{_OPEN}(?:{_DOT}|\.){_CLOSE}|\s{_DOT}\s)", re.I)
-#: What stands where signs are written out; the rest is looked for within REACH characters.
-HINT = re.compile(rf"[\[({{<]\s?(?:{_AT}|{_DOT}|@|\.)\s?[\])}}>]|\s(?:{_DOT}|@)\s"
-                  rf"|\s{_AT}\s(?={_NAME}\.{_NAME})", re.I)
-HINT_PARTS = re.compile(rf"[\[({{<@]|\s(?:{_DOT}|{_AT})\s")
-REACH = 200
+#: Signs of an address; all but a plain @ are written out.
+SIGN = re.compile(rf"(?P<at>@|{_OPEN}(?:{_AT}|@){_CLOSE}|\s{_AT}\s|\s@\s)"
+                  rf"|(?P<dot>{_OPEN}(?:{_DOT}|\.){_CLOSE}|\s{_DOT}\s)", re.I)
+WRITTEN_SIGN = re.compile(rf"[\[({{<]|\s(?:@|{_AT}|{_DOT})\s")
+#: What stands between the signs of one address.
+NAMES = re.compile(r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+")
+#: Characters without width, as they break up identifiers unseen.
+UNSEEN = re.compile("[\u00ad\u200b-\u200d\u2060\ufeff]+")
 #: An @ written as a bare word, as it also stands in sentences.
 BARE_AT = re.compile(rf"\s{_AT}\s", re.I)
 #: Endings that a host must have after a bare "at": other words rarely stand there by chance.
@@ -153,23 +149,49 @@ class Rewritten:
         return i >= 0 and self.starts[i] + len(self.edits[i][2]) > start
 
 
+@functools.lru_cache(maxsize=None)
+def plain_character(c: str) -> str:
+    """The ASCII character that another one stands for, or itself: styled, wide and circled forms, other digits."""
+    form = LOOKALIKES.get(c) or (str(unicodedata.decimal(c)) if c.isdecimal() else unicodedata.normalize("NFKC", c))
+    return form if len(form) == 1 and form.isascii() and form.isprintable() and not form.isspace() else c
+
+
 def lookalikes(text: str) -> str:
     """The text with look-alike characters replaced one for one."""
     if text.isascii():
         return text
-    table = {}
-    for c in set(text):
-        if c in LOOKALIKES:
-            table[ord(c)] = LOOKALIKES[c]
-        elif c > "\x7f" and (c.isdecimal() or "＀" < c < "｟"):
-            plain_form = str(unicodedata.decimal(c)) if c.isdecimal() else unicodedata.normalize("NFKC", c)
-            if len(plain_form) == 1:
-                table[ord(c)] = plain_form
+    table = {ord(c): new for c in set(text) if c > "\x7f" and (new := plain_character(c)) != c}
     return text.translate(table) if table else text
 
 
+def written_addresses(text: str) -> Iterator[tuple[int, int, str]]:
+    """Replacements for the written-out signs of addresses.
+
+    A transducer: it reads the signs in order and holds those that only names
+    part.  Where something else comes between, it writes the held ones as @ and
+    dots if an @ is among them, and starts anew.  Addresses may have any length.
+    """
+    def written(signs: list[re.Match]) -> Iterator[tuple[int, int, str]]:
+        if signs and not NAMES.match(text, signs[-1].end()):
+            signs.pop()
+        if any(sign["at"] for sign in signs):
+            for sign in signs:
+                if sign[0] != "@":
+                    yield sign.start(), sign.end(), "@" if sign["at"] else "."
+
+    held: list[re.Match] = []
+    for sign in SIGN.finditer(text):
+        if not held or not NAMES.fullmatch(text, held[-1].end(), sign.start()):
+            yield from written(held)
+            held = []
+            if not NAMES.match(text, max(sign.start() - 1, 0), sign.start()):
+                continue
+        held.append(sign)
+    yield from written(held)
+
+
 def written_out(text: str) -> list[tuple[int, int, str]]:
-    """Replacements for spelled digits and written-out signs, by position."""
+    """Replacements for spelled digits, written-out signs and unseen characters, by position."""
     edits, lower = [], text.lower()
     words = set(lower.replace(",", " ").replace(".", " ").replace("-", " ").split())
     for m in () if words.isdisjoint(DIGIT_WORDS) and not DOTTED.search(text) else NUMBERS.finditer(text):
@@ -177,14 +199,10 @@ def written_out(text: str) -> list[tuple[int, int, str]]:
             new = "+" if part["plus"] else "." if part["dot"] else "".join(
                 DIGIT_WORDS[w.lower()] for w in SPELLED_PART.findall(part[0]))
             edits.append((part.start(), part.end(), new))
-    looked = 0
-    for hint in HINT.finditer(text) if HINT_PARTS.search(lower) else ():
-        for m in WRITTEN.finditer(text, max(looked, hint.start() - REACH), hint.end() + REACH):
-            if m.start() > hint.start():
-                break
-            for sign in SIGNS.finditer(text, m.start(), m.end()):
-                edits.append((sign.start(), sign.end(), "@" if sign["at"] else "."))
-            looked = m.end()
+    if WRITTEN_SIGN.search(lower):
+        edits += written_addresses(text)
+    if not text.isascii():
+        edits += [(m.start(), m.end(), "") for m in UNSEEN.finditer(text)]
     kept, done = [], 0
     for edit in sorted(edits):
         if edit[0] >= done:
@@ -198,7 +216,7 @@ def likely_email(address: str, source: str) -> bool:
     ending = address.rpartition(".")[2].lower()
     if BARE_AT.search(source):
         return ending in HOST_ENDINGS and address.partition("@")[0].lower() not in NO_MAILBOX
-    return not ending.isdigit() or not SIGNS.search(source)
+    return not ending.isdigit() or not WRITTEN_SIGN.search(source.lower())
 
 
 def _told_apart(new: str, text: str, a: int, kind: int, b: int, known: list[Span]) -> bool:
