@@ -23,6 +23,8 @@ from hirelens.llm.texts import per_text
 COUNT_BITS = 32
 #: Trie nodes and words that are remembered.
 NODES, WORDS = 2_000_000, 1_000_000
+#: Bytes of a word that get a node; what follows in a longer one is scored, but not kept.
+SHARED = 256
 
 
 def zipf_costs(ranks: dict[bytes, int]) -> dict[bytes, int]:
@@ -35,27 +37,39 @@ class Trie:
 
     def __init__(self, costs: dict[bytes, int]):
         self.costs, self.longest = costs, max(map(len, costs))
+        self.endings = {piece[i:] for piece in costs for i in range(len(piece))}
         self.clear()
 
     def clear(self) -> None:
         self.children: dict[int, int] = {}
         self.best = [0]
 
+    def cheapest(self, word: bytes, end: int, before: list[int]) -> int:
+        """The cost of reaching ``end``, from those of the places before it, the nearest last."""
+        found = None
+        for size in range(1, min(end, self.longest) + 1):
+            part = word[end - size:end]
+            if part not in self.endings:
+                break
+            piece = self.costs.get(part)
+            if piece is not None and (found is None or before[-size] + piece < found):
+                found = before[-size] + piece
+        return found
+
     def count(self, word: bytes) -> int:
         """The number of tokens of ``word``; scores only the prefixes that no earlier word had."""
         node, path = 0, [0]
-        for end, byte in enumerate(word, 1):
+        for end, byte in enumerate(word[:SHARED], 1):
             child = self.children.get(node << 8 | byte)
             if child is None:
                 child = self.children[node << 8 | byte] = len(self.best)
-                cost = None
-                for start in range(max(0, end - self.longest), end):
-                    piece = self.costs.get(word[start:end])
-                    if piece is not None and (cost is None or path[start] + piece < cost):
-                        cost = path[start] + piece
-                self.best.append(cost)
+                self.best.append(self.cheapest(word, end, path))
             node = child
             path.append(self.best[node])
+        for end in range(SHARED + 1, len(word) + 1):
+            path.append(self.cheapest(word, end, path))
+            if len(path) > 8 * self.longest:
+                del path[:-self.longest]
         return path[-1] & ((1 << COUNT_BITS) - 1)
 
 
@@ -84,5 +98,6 @@ def count_tokens(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Words and unigram tokens of every document under the vocabulary of a rank file.
 
     Returns doc_id, n_pretokens and n_tokens.  A NULL or empty text has none.
+    Repeated rows all stay.
     """
     return per_text(docs, lambda texts: counter(ranks).count(texts), "n_pretokens long, n_tokens long")
