@@ -97,3 +97,5 @@ def test_rows_that_point_nowhere_are_set_aside(spark, folder, scratch):
     kept = spark.read.parquet(scratch).groupBy("table_name", "column_name").count()
     want = counts.where("dangling > 0").select("table_name", "column_name", F.col("dangling").alias("count"))
     assert diff(rows_of_spark(kept), rows_of_spark(want)) == ""
+    # The counts come from the saved ids; the raw tables are not read again for them.
+    assert not [f for f in counts.inputFiles() if "hiring_event" in f]
