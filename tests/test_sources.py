@@ -5,10 +5,12 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.session import materialize
 from hirelens.sources import scans, sinks
 from hirelens.sources.schemas import raw_schema, text_schema
 
@@ -228,3 +230,13 @@ def test_csv_columns_are_matched_by_name_in_every_file(spark, scratch):
     for path in ([f"{scratch}/a.csv", f"{scratch}/b.csv"], scratch):
         scan = scans.scan_csv(spark, path, text_schema(["_id", "Content"]))
         assert sorted(tuple(r) for r in scan.rows.collect()) == [("1", "x"), ("2", "y")]
+
+
+def test_a_finished_write_leaves_no_shuffle_files(spark, scratch):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    materialize(spark.range(1000).repartition(3, "id"), scratch)
+    deadline = time.time() + 20
+    while disk.getAllFiles().size() > before and time.time() < deadline:
+        time.sleep(0.2)
+    assert disk.getAllFiles().size() <= before
