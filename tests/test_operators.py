@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from hirelens.functions import flag_loose, flag_strict, flag_three_way, flag_true_or_null, half_up_ratio
 from hirelens.operators import events as ev_ops
 from hirelens.operators import incremental, people, stages
@@ -258,3 +260,25 @@ def test_filter_scope_by_client_and_recruiter(spark):
     assert ids(reports.filter_scope(cands, jobs)) == ["c1", "c2", "c3"]
     assert ids(reports.filter_scope(cands, jobs, client="k2")) == ["c2"]
     assert ids(reports.filter_scope(cands, jobs, recruiter="r1", broadcast_max_rows=10)) == ["c1", "c2"]
+
+
+def test_joins_by_candidate_shuffle_the_events_once(spark):
+    from hirelens.config import DEFAULT_SETTINGS
+    ev = raw(spark, "hiring_event", [
+        {"_id": f"x{i}", "batch_id": 1, "Candidate": "c1", "event_type": kind, "Automation_flow": "f", "Automation_step": step,
+         "who_created_event": f"u{i}", "Created_Date": f"2025-03-0{i}T09:00:00.000Z"}
+        for i, (kind, step) in enumerate([("Email Sent", "s"), ("Email Replied", "s"), ("Email Sent", "other")], 1)])
+    cand = raw(spark, "candidate", [{"_id": "c1", "batch_id": 1, "Job": "j", "Talent": "t"}])
+    events = ev_ops.distinct_events(ev, DEFAULT_SETTINGS)
+    own = events.withColumn("candidate_id", F.col("Candidate")).withColumn("date_created", F.col("event_time"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = ev_ops.first_touch_of_candidate(ev_ops.resolve_event_keys(events, cand), own)
+        out = ev_ops.flag_engagement(out, responses=own)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        rows = {r["_id"]: (r.who_created_event_first, r.automation_is_message_replied) for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows == {"x1": ("u1", True), "x2": ("u1", None), "x3": ("u1", None)}
+    assert plan.count("hashpartitioning(coalesce(candidate_id") == 1
