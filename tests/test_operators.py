@@ -282,3 +282,36 @@ def test_joins_by_candidate_shuffle_the_events_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert rows == {"x1": ("u1", True), "x2": ("u1", None), "x3": ("u1", None)}
     assert plan.count("hashpartitioning(coalesce(candidate_id") == 1
+
+
+def test_gathered_events_stay_in_place_for_joins_by_candidate(spark):
+    from hirelens.config import DEFAULT_SETTINGS
+    sent = {"batch_id": 1, "Candidate": "c1", "event_type": "Email Sent", "Automation_flow": "f", "Automation_step": "s"}
+    ev = raw(spark, "hiring_event", [
+        {**sent, "_id": "x1", "who_created_event": "u1", "Nylas_email": "m", "Created_Date": "2025-03-01T09:00:00.000Z"},
+        {**sent, "_id": "x1", "who_created_event": "u1", "Nylas_email": "m", "Created_Date": "2025-03-01T09:00:00.000Z"},
+        {**sent, "_id": "x2", "duxsoupMessage": "gone", "Created_Date": "2025-03-01T10:00:00.000Z"},
+        {**sent, "_id": "x3", "event_type": "Email Replied", "Created_Date": "2025-03-02T09:00:00.000Z"},
+        {**sent, "_id": "x4", "Candidate": None, "talent": "t", "Created_Date": "2025-03-01T09:00:00.000Z"},
+        {**sent, "_id": "x0", "archived": "True", "Created_Date": "2025-03-02T08:00:00.000Z", "event_type": "Email Replied"}])
+    cand = raw(spark, "candidate", [{"_id": "c1", "batch_id": 1, "Job": "j", "Talent": "t"}])
+    messages = raw(spark, "outreach_message", [{"_id": "m", "version": "v1"}])
+    log = ev.withColumn("is_deleted", ev_ops.deleted_flag(DEFAULT_SETTINGS)).withColumn("event_time", ev_ops.event_time())
+    live = ev_ops.drop_deleted_events(log)
+    own = live.withColumn("candidate_id", F.col("Candidate")).withColumn("date_created", F.col("event_time"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = ev_ops.gather_by_candidate(live.drop("duxsoupMessage", "Nylas_email"), log, messages)
+        out = ev_ops.first_touch_of_candidate(ev_ops.resolve_event_keys(out, cand), own)
+        out = ev_ops.flag_engagement(out, responses=own)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        rows = sorted((r["_id"], r.is_event_duplicated, r.automation_message_version_id, r.who_created_event_first,
+                       r.automation_is_message_replied, r.talent_id) for r in out.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # The reply x3 repeats x0, which is deleted but still the first of its day.
+    assert rows == [("x1", False, "v1", "u1", True, "t"), ("x2", True, None, "u1", True, "t"),
+                    ("x3", True, None, "u1", None, "t"), ("x4", False, None, None, None, "t")]
+    assert plan.count("Exchange hashpartitioning(_place") == 1
+    assert "Exchange hashpartitioning(coalesce(candidate_id" not in plan
