@@ -54,3 +54,19 @@ def test_lookups_keep_row_counts_and_monthly_counts_add_up(spark):
     assert m.event.count() == live.count()
     kept = m.event.where(~F.col("is_event_duplicated")).count()
     assert marts.events_monthly(m).agg(F.sum("count")).collect()[0][0] == kept
+
+
+def test_reports_on_candidates_do_not_build_the_event_table(spark):
+    """Funnel dates and outreach counts come from the log, in a few columns."""
+    from hirelens.plans import reports
+    m = Models(spark, RawTables(spark, data_dir("sf0.001")))
+    assert reports.source_effectiveness(m).count() > 0
+    assert not {"event", "keyed_events", "raw_events", "talent_snapshot"} & set(m._built)
+
+
+def test_facts_from_the_log_are_those_of_the_event_table(spark):
+    from hirelens.operators import stages
+    m = queries.models_for(spark, data_dir("odd"))
+    told = m.event.where(stages.tells_of_stages(m.settings))
+    assert diff(rows_of_spark(m.stage_facts), rows_of_spark(stages.event_facts(told, m.settings))) == ""
+    assert diff(rows_of_spark(m.profile_views), rows_of_spark(stages.profile_view_days(m.event, m.settings))) == ""
