@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hirelens.functions import day_diff, half_up_ratio, month_label, nonblank, utc_day
+from hirelens.operators.events import active_days
 from hirelens.operators.journeys import ANSWERED_BY
 from hirelens.operators.lookups import broadcast_if_small
 from hirelens.plans import marts
@@ -135,9 +136,7 @@ def recruiter_trend(m: Models) -> DataFrame:
     def counted(df, user, day, name):
         return df.select(F.col(user).alias("user_id"), month_label(day).alias("month"), F.lit(name).alias("what"))
 
-    weekday = F.weekday("day") < 5
-    days = (m.event.where(~F.col("is_event_duplicated")).select(
-        F.col("who_event_created_for").alias("user_id"), utc_day("date_created").alias("day")).distinct().where(weekday))
+    days = active_days(m.event_log).where(F.weekday("day") < 5)
     rows = (counted(cand, "job_recruiter", "date_interview", "submissions")
             .unionByName(counted(m.screen, "user_recruiter", "date_created", "screens"))
             .unionByName(counted(cand.where(hired), "job_recruiter", "date_hired", "hires"))

@@ -57,10 +57,11 @@ def test_lookups_keep_row_counts_and_monthly_counts_add_up(spark):
 
 
 def test_reports_on_candidates_do_not_build_the_event_table(spark):
-    """Funnel dates and outreach counts come from the log, in a few columns."""
-    from hirelens.plans import reports
+    """Funnel dates, outreach counts and active days come from the log, in a few columns."""
+    from hirelens.plans import insights, reports
     m = Models(spark, RawTables(spark, data_dir("sf0.001")))
     assert reports.source_effectiveness(m).count() > 0
+    assert insights.recruiter_trend(m).count() > 0
     assert not {"event", "keyed_events", "raw_events", "talent_snapshot"} & set(m._built)
 
 
