@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirelens.functions import flag_loose, flag_strict, flag_three_way, flag_true_or_null, half_up_ratio
 from hirelens.operators import events as ev_ops
 from hirelens.operators import incremental, people, stages
-from hirelens.operators.keys import latest_by_key
+from hirelens.operators.keys import latest_by_key, latest_of_repeated
 from hirelens.plans import reports
 from hirelens.sources.schemas import raw_schema
 
@@ -193,6 +193,20 @@ def test_latest_by_key_collapses_copies(spark):
     assert [(r["_id"], r["batch_id"], r["Full_name"]) for r in out] == [("t1", 3, "A")]
 
 
+def test_only_rows_with_repeated_keys_move(spark):
+    rows = [{"_id": f"t{i}", "batch_id": 1, "Full_name": "one"} for i in range(20)]
+    rows += [{"_id": "t3", "batch_id": 2, "Full_name": "new"}, {"_id": None, "batch_id": 1}, {"_id": None, "batch_id": 2},
+             {"_id": "t4", "batch_id": 1, "Full_name": "one"}]
+    log = raw(spark, "talent", rows).repartition(3, "batch_id", "_id").localCheckpoint()
+    out = latest_of_repeated(log)
+    key = lambda r: str(tuple(r))
+    assert sorted(out.collect(), key=key) == sorted(latest_by_key(log).collect(), key=key)
+    assert sorted(latest_of_repeated(log, max_repeated=0).collect(), key=key) == sorted(out.collect(), key=key)
+    place = lambda df: {r["_id"]: r["p"] for r in df.select("_id", F.spark_partition_id().alias("p")).collect()}
+    before, after = place(log), place(out)
+    assert all(after[f"t{i}"] == before[f"t{i}"] for i in range(20) if i not in (3, 4))
+
+
 def test_changed_since_keeps_the_mark_when_nothing_changed(spark):
     rows = [{"_id": "c1", "batch_id": 1, "Modified_Date": "2025-01-01T00:00:00.000Z", "Created_Date": "x"}]
     out = incremental.changed_since(raw(spark, "candidate", rows), "2025-06-01T00:00:00Z")
